@@ -1,0 +1,40 @@
+"""Mergeable frequency sketches.
+
+``frequent_items`` is a Misra-Gries summary computed per partition and merged by a
+grouped sum: each partition keeps at most ``k`` counters, so the shuffle carries at most
+``k`` rows per task whatever the key skew, and every estimate undercounts the true count
+by at most N / (k + 1) for N input rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarize(k: int, col: str):
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = None
+        for b in batches:
+            vc = b[col].value_counts(dropna=False)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        counts = counts.sort_values(ascending=False)
+        # Misra-Gries with weighted updates: subtract the (k+1)-th largest count from all
+        cut = counts.iloc[k] if len(counts) > k else 0
+        kept = counts[counts > cut] - cut
+        out = pd.DataFrame({col: kept.index.to_list(), "est": kept.to_numpy().astype("int64")})
+        yield out
+
+    return per_partition
+
+
+def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
+    """(col, est) with est <= true count and true count - est <= N / (k + 1)."""
+    field = df.schema[col].dataType.simpleString()
+    partial = df.select(col).mapInPandas(_summarize(k, col), f"{col} {field}, est long")
+    return partial.groupBy(col).agg(F.sum("est").alias("est"))
