@@ -5,10 +5,11 @@ Jobs write under the shared folder that the cluster names in ``spark.checkpoint.
 what another wrote and a lost executor never loses a committed table.
 
 Commit protocol: every write goes to a fresh attempt folder that no reader looks at.
-After Spark's own job commit has finished (``_SUCCESS`` is present), a small marker
-naming the attempt is written. A table is visible only through its marker, so a stop
-at any point leaves either the old state or the new one, never half a table. Nothing
-is ever deleted: stale attempts stay behind as garbage for an operator to remove.
+After Spark's own job commit has finished, an empty marker file named after the attempt
+is created (a single create, which object stores and HDFS perform atomically). A table
+is visible only through its marker, so a stop at any point leaves either the old state
+or the new one, never half a table. Nothing is ever deleted: stale attempts stay behind
+as garbage for an operator to remove.
 """
 
 from __future__ import annotations
@@ -65,37 +66,43 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 class TableStore:
     """Named tables under one folder, each made visible by a commit marker.
 
-    ``commit(name, df)`` writes ``df`` to a new attempt folder and then records it.
+    ``commit(name, df)`` writes ``df`` to a new attempt folder and then publishes it.
     ``committed(name)`` tells whether a table has a marker, ``read(name)`` reads the
-    recorded attempt. Markers are tiny JSON datasets, written by Spark like any table,
-    so they also appear only after their own job commit.
+    published attempt.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker_pattern(self, name: str) -> str:
-        return f"{self.root}/_committed/{name}/*/_SUCCESS"
+    def _markers(self, name: str) -> list[str]:
+        return glob_paths(self.spark, f"{self.root}/_committed/{name}/*")
 
     def committed(self, name: str) -> bool:
-        return bool(glob_paths(self.spark, self._marker_pattern(name)))
+        return bool(self._markers(name))
 
     def location(self, name: str) -> str:
-        markers = glob_paths(self.spark, self._marker_pattern(name))
+        markers = self._markers(name)
         if not markers:
             raise KeyError(f"table {name} is not committed under {self.root}")
-        marker_dir = markers[0].rsplit("/", 1)[0]
-        row = self.spark.read.json(marker_dir).first()
-        return row["path"]
+        return f"{self.root}/{name}/{markers[0].rstrip('/').rsplit('/', 1)[1]}"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
-    def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        attempt = uuid.uuid4().hex
-        data_path = f"{self.root}/{name}/{attempt}"
+    def write_attempt(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` to a new attempt folder that no reader sees yet; returns its path."""
+        data_path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         write_parquet(df, data_path, partition_by)
-        marker = self.spark.createDataFrame([(name, data_path)], "table string, path string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_committed/{name}/{attempt}")
+        return data_path
+
+    def publish(self, name: str, data_path: str) -> None:
+        """Make an attempt the visible version of ``name``."""
+        attempt = data_path.rstrip("/").rsplit("/", 1)[1]
+        fs, p = _fs(self.spark, f"{self.root}/_committed/{name}/{attempt}")
+        fs.create(p, False).close()
+
+    def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        data_path = self.write_attempt(name, df, partition_by)
+        self.publish(name, data_path)
         return self.spark.read.parquet(data_path)
