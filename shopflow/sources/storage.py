@@ -49,6 +49,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs, p = _fs(spark, pattern)
     found = fs.globStatus(p)
