@@ -16,6 +16,7 @@ from shopflow.sources.tables import read_table
 STAGED_ALL_COLUMNS = STAGED_KEY_COLUMNS + ["is_verified_purchase", "created_at", "external_user_id"]
 
 TOP_PRODUCTS = 3
+SKETCH_LG_K = 14
 
 
 def department(category: str = "category"):
@@ -110,9 +111,16 @@ def product_rating_changes(staged: DataFrame) -> DataFrame:
     return per_product.where(F.col("n_snapshots") >= 2)
 
 
-def approx_reviewers_per_product(staged: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per product, a HyperLogLog++ estimate of distinct reviewers (mergeable sketches)."""
-    return staged.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("est_reviewers"))
+def approx_reviewers_per_product(staged: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per product, a HyperLogLog estimate of distinct reviewers.
+
+    The sketches are built per task and merged in the shuffle, so a bestseller costs
+    one fixed-size sketch per task. Small sets are kept as exact hash lists inside the
+    sketch, so products with few reviewers get (almost surely) exact counts; at
+    2**14 registers the relative standard error for large sets is under 1%.
+    """
+    sketch = F.hll_sketch_agg("user_id", lg_k)
+    return staged.groupBy("product_id").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("est_reviewers"))
 
 
 # --- jobs over a table folder ---------------------------------------------------------
