@@ -9,14 +9,14 @@
    bits, position within the partition in the lower 33 bits) and checkpoint, which
    freezes the sampled range bounds and the positions so both passes below see the
    same rows in the same places, even after an executor is lost;
-3. count rows per partition - one row per partition, a size bounded by the partition
-   count, so it is broadcast - and turn the counts into running offsets;
+3. count rows per partition - one number per partition, a size bounded by the
+   partition count - and turn the counts into running offsets on the driver;
 4. key = start + offset of the partition + position within it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.sources.storage import shared_root
@@ -39,17 +39,16 @@ def dense_keys(df: DataFrame, order_by: list, key: str, start: int = 1) -> DataF
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     frozen = ranged.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_pos"), _POS_BITS)
-    counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before")
-    )
-    start_col = F.lit(start).cast("bigint")
-    keyed = (
-        frozen.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(key, (start_col + F.col("_before") + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))).cast("bigint"))
-    )
-    return keyed.drop("_part", "_pos", "_before")
+    # one row per partition reaches the driver: bounded by the partition count
+    counts = dict(frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1))).collect())
+    before, running = [], 0
+    for i in range(max(counts, default=-1) + 1):
+        before.append(running)
+        running += counts.get(i, 0)
+    offsets = F.array(*[F.lit(b).cast("bigint") for b in before]) if before else F.array().cast("array<bigint>")
+    first = F.lit(start).cast("bigint") + F.element_at(offsets, (part + 1).cast("int"))
+    keyed = frozen.withColumn(key, (first + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))).cast("bigint"))
+    return keyed.drop("_pos")
 
 
 def append_keys(df: DataFrame, existing: DataFrame, existing_key: str, order_by: list, key: str) -> DataFrame:
