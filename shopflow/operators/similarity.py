@@ -1,7 +1,7 @@
 """Near-duplicate text detection: word shingles, MinHash signatures and LSH banding.
 
-Everything runs as built-in expressions: shingles and signatures are array
-transformations inside codegen, bands are exploded rows, candidates come from a
+Everything runs as built-in expressions: shingles are array transformations, MinHash
+signatures one grouped aggregation, bands exploded rows; candidates come from a
 self-join on (band, bucket), and each candidate pair is verified with the exact Jaccard
 index of the two shingle sets. Texts with identical shingle sets are collapsed before
 banding, so exact copies cost one signature and their pairs are produced directly.
@@ -14,27 +14,47 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.sources.storage import shared_root
+
 PRIME = 2147483647  # 2**31 - 1, the modulus of the MinHash hash family
 
 
-def word_shingles(text_col: str, size: int):
-    """Distinct ``size``-word shingles of lower-cased text split on white space."""
-    words = F.filter(F.split(F.lower(F.col(text_col)), r"\s+"), lambda w: w != F.lit(""))
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(words, i, size), " "))
-    return F.array_distinct(grams), F.size(words)
+def words_of(text_col: str):
+    """Lower-cased words of a text split on white space."""
+    return F.filter(F.split(F.lower(F.col(text_col)), r"\s+"), lambda w: w != F.lit(""))
 
 
-def minhash_signature(shingles_col: str, n_hashes: int, seed: int):
-    """``n_hashes`` MinHash values from the family (a*x + b) mod p over 31-bit shingle hashes."""
-    rng = random.Random(seed)
-    coeffs = [(rng.randrange(1, PRIME), rng.randrange(0, PRIME)) for _ in range(n_hashes)]
-    hashed = F.transform(F.col(shingles_col), lambda s: F.xxhash64(s).bitwiseAND(F.lit(PRIME)))
-    return F.array(*[F.array_min(F.transform(hashed, _linear_hash(a, b))) for a, b in coeffs])
+def word_shingles(words_col: str, size: int):
+    """Distinct ``size``-word shingles of a word-list column.
+
+    The i-th shingle joins the i-th element of ``size`` shifted copies of the list (a
+    lambda that sliced the list itself would copy it once per shingle).
+    """
+    words = F.col(words_col)
+    n = F.greatest(F.size(words) - size + 1, F.lit(1))
+    shifted = [F.slice(words, k + 1, n) for k in range(size)]
+    zipped = F.arrays_zip(*[s.alias(f"w{k}") for k, s in enumerate(shifted)])
+    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"w{k}"] for k in range(size)]))
+    return F.array_distinct(grams)
+
 
+def shingle_hashes(shingles_col: str):
+    """31-bit hashes of the shingles, the input of ``minhash_signatures``."""
+    return F.transform(F.col(shingles_col), lambda s: F.xxhash64(s).bitwiseAND(F.lit(PRIME)))
 
-def _linear_hash(a: int, b: int):
-    return lambda x: (x * F.lit(a) + F.lit(b)) % F.lit(PRIME)
+
+def minhash_signatures(sets: DataFrame, key: str, hashes_col: str, n_hashes: int, seed: int) -> DataFrame:
+    """(key, _sig): ``n_hashes`` MinHash values per set, from the family (a*x + b) mod p.
+
+    Shingle hashes are exploded and each hash function is one ``min`` aggregate, so the
+    work is a single hash aggregation with a partial step before the shuffle.
+    """
+    rng = random.Random(seed)
+    coeffs = [(rng.randrange(1, PRIME), rng.randrange(0, PRIME)) for _ in range(n_hashes)]
+    x = F.col("_x")
+    exploded = sets.select(key, F.explode(hashes_col).alias("_x"))
+    mins = [F.min((x * F.lit(a) + F.lit(b)) % F.lit(PRIME)).alias(f"_m{i}") for i, (a, b) in enumerate(coeffs)]
+    return exploded.groupBy(key).agg(*mins).select(key, F.array(*[F.col(f"_m{i}") for i in range(n_hashes)]).alias("_sig"))
 
 
 def similar_pairs(docs: DataFrame, id_col: str, shingles_col: str, threshold: float, bands: int, rows: int,
@@ -43,9 +63,14 @@ def similar_pairs(docs: DataFrame, id_col: str, shingles_col: str, threshold: fl
 
     A pair with similarity s becomes a candidate with probability 1 - (1 - s**rows)**bands.
     """
-    groups = docs.withColumn("_set", F.sha2(F.array_join(F.array_sort(F.col(shingles_col)), "\u0001"), 256))
-    reps = groups.groupBy("_set").agg(F.first(shingles_col).alias("_sh"))
-    signed = reps.withColumn("_sig", minhash_signature("_sh", bands * rows, seed))
+    shared_root(docs.sparkSession)
+    # shingle sets are read several times below: materialize them and their signatures once
+    groups = docs.select(
+        F.col(id_col), F.col(shingles_col),
+        F.sha2(F.array_join(F.array_sort(F.col(shingles_col)), "\u0001"), 256).alias("_set"),
+    ).checkpoint(eager=True)
+    reps = groups.groupBy("_set").agg(F.first(shingles_col).alias("_sh")).checkpoint(eager=True)
+    signed = minhash_signatures(reps.select("_set", shingle_hashes("_sh").alias("_h")), "_set", "_h", bands * rows, seed)
     banded = signed.select(
         "_set",
         F.posexplode(F.array(*[

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.graph import connected_components
-from shopflow.operators.similarity import similar_pairs, word_shingles
+from shopflow.operators.similarity import similar_pairs, word_shingles, words_of
 from shopflow.operators.sketches import frequent_items
 from shopflow.sources.tables import read_table
 
@@ -46,9 +46,9 @@ def latest_versions(staged: DataFrame) -> DataFrame:
 
 def near_duplicate_reviews(staged: DataFrame) -> DataFrame:
     """Pairs of different reviews whose long texts have Jaccard similarity >= 0.7 (5-word shingles)."""
-    latest = latest_versions(staged)
-    shingles, n_words = word_shingles("review_content", SHINGLE_WORDS)
-    docs = latest.select("review_id", shingles.alias("shingles"), n_words.alias("_n")).where(F.col("_n") >= MIN_WORDS)
+    words = latest_versions(staged).select("review_id", words_of("review_content").alias("_words"))
+    long_texts = words.where(F.size("_words") >= MIN_WORDS)
+    docs = long_texts.select("review_id", word_shingles("_words", SHINGLE_WORDS).alias("shingles"))
     pairs = similar_pairs(docs, "review_id", "shingles", SIMILARITY, LSH_BANDS, LSH_ROWS)
     return pairs.select(F.col("a").alias("review_id_a"), F.col("b").alias("review_id_b"), "similarity")
 
