@@ -16,7 +16,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.sources.storage import shared_root
@@ -29,15 +29,20 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def dense_keys(df: DataFrame, order_by: list, key: str, start: int = 1) -> DataFrame:
+def _frozen_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, tagged with ``_pos`` and frozen."""
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def dense_keys(df: DataFrame, order_by: list, key: str, start: int = 1, keep_partition: bool = False) -> DataFrame:
     """Add ``key`` = start, start+1, ... following ``order_by`` (ascending, NULLs first).
 
     Rows tied on ``order_by`` get distinct consecutive keys in an unspecified order.
+    With ``keep_partition`` the range partition index stays as column ``_part``.
     """
-    order = _cols(order_by)
-    shared_root(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    frozen = ranged.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    frozen = _frozen_ranges(df, _cols(order_by))
     part = F.shiftright(F.col("_pos"), _POS_BITS)
     # one row per partition reaches the driver: bounded by the partition count
     counts = dict(frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1))).collect())
@@ -48,6 +53,8 @@ def dense_keys(df: DataFrame, order_by: list, key: str, start: int = 1) -> DataF
     offsets = F.array(*[F.lit(b).cast("bigint") for b in before]) if before else F.array().cast("array<bigint>")
     first = F.lit(start).cast("bigint") + F.element_at(offsets, (part + 1).cast("int"))
     keyed = frozen.withColumn(key, (first + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))).cast("bigint"))
+    if keep_partition:
+        keyed = keyed.withColumn("_part", part)
     return keyed.drop("_pos")
 
 
@@ -71,3 +78,38 @@ def number_within_groups(df: DataFrame, group_by: list[str], order_by: list, nam
     cond = [keyed[c].eqNullSafe(firsts[c]) for c in group_by]
     joined = keyed.join(firsts, cond).select(keyed["*"], firsts["_g0"])
     return joined.withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("bigint")).drop("_g", "_g0")
+
+
+def running_sum_within_groups(df: DataFrame, group_by: list[str], order_by: list, value: str, name: str) -> DataFrame:
+    """``sum(value) over (partition by group_by order by order_by rows unbounded preceding)``.
+
+    Skew-safe: rows are split into range partitions of the global (group, order) order,
+    so a hot group spans several partitions. Running sums are taken per (group,
+    partition) piece, and each piece adds the totals of the same group's earlier
+    pieces - a second, tiny window with at most one row per partition for any group.
+    Also adds ``_g``, the row's position in the global order.
+    """
+    keyed = dense_keys(df, [*group_by, *order_by], "_g", keep_partition=True)
+    piece = Window.partitionBy(*group_by, "_part").orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = keyed.withColumn("_c", F.sum(value).over(piece))
+    totals = within.groupBy(*group_by, "_part").agg(F.sum(value).alias("_t"))
+    earlier = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_by, "_part", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_o"))
+    cond = [within[c].eqNullSafe(offsets[c]) for c in group_by] + [within["_part"] == offsets["_part"]]
+    joined = within.join(offsets, cond).select(within["*"], offsets["_o"])
+    return joined.withColumn(name, F.col("_c") + F.col("_o")).drop("_c", "_o", "_part")
+
+
+def previous_in_groups(df: DataFrame, group_by: list[str], order_by: list, cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """``lag(col) over (partition by group_by order by order_by)`` for each of ``cols``, skew-safe.
+
+    Every row gets its global position ``_g`` in (group, order) order; the previous row
+    of the same group is the row at ``_g - 1`` if it has the same group - an equi-join
+    on a unique key, so no group is ever handled by a single task.
+    """
+    keyed = dense_keys(df, [*group_by, *order_by], "_g")
+    prev = keyed.select(*[F.col(c).alias("_pg_" + c) for c in group_by], (F.col("_g") + 1).alias("_next"),
+                        *[F.col(c).alias(prefix + c) for c in cols])
+    cond = [keyed["_g"] == prev["_next"]] + [keyed[c].eqNullSafe(prev["_pg_" + c]) for c in group_by]
+    joined = keyed.join(prev, cond, "left")
+    return joined.select(keyed["*"], *[prev[prefix + c] for c in cols])

@@ -7,10 +7,11 @@ which later joins and aggregations on other keys cannot avoid anyway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import ntz, whole_seconds_between
+from shopflow.operators.keys import previous_in_groups, running_sum_within_groups
 from shopflow.operators.layout import clustered_write
 from shopflow.sources.lookups import CANCELLED_STATUS
 from shopflow.sources.storage import new_folder
@@ -70,29 +71,29 @@ def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
     return active.join(orders.select("user_id"), "user_id", "left_anti").select("user_id", "email", "created_at")
 
 
-def _user_order_window():
-    return Window.partitionBy("user_id").orderBy("order_date", "order_id")
+ORDER_SEQUENCE = ["order_date", "order_id"]
 
 
 def order_intervals(orders: DataFrame) -> DataFrame:
-    """Each order with the same account's previous order and the whole seconds since it."""
+    """Each order with the same account's previous order and the whole seconds since it.
+
+    The previous order is found by position in the global (user, date, id) order, so an
+    account with a large share of all orders is still spread over many tasks.
+    """
     o = one_record_per_order(orders).select("order_id", "user_id", "order_date")
-    w = _user_order_window()
-    prev_id = F.lag("order_id").over(w)
-    prev_date = F.lag("order_date").over(w)
-    return o.select(
-        "order_id", "user_id", "order_date", prev_id.alias("prev_order_id"),
-        whole_seconds_between(prev_date, F.col("order_date")).alias("gap_seconds"),
+    linked = previous_in_groups(o, ["user_id"], ORDER_SEQUENCE, ["order_id", "order_date"])
+    return linked.select(
+        "order_id", "user_id", "order_date", F.col("prev_order_id"),
+        whole_seconds_between(F.col("prev_order_date"), F.col("order_date")).alias("gap_seconds"),
     )
 
 
 def running_spend(orders: DataFrame) -> DataFrame:
-    """Each order with the account's cumulative spend up to and including it."""
-    o = one_record_per_order(orders)
-    w = _user_order_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return o.select(
-        "order_id", "user_id", "order_date", F.sum("order_total").over(w).cast("decimal(20,2)").alias("running_total")
-    )
+    """Each order with the account's cumulative spend up to and including it (skew-safe)."""
+    o = one_record_per_order(orders).select("order_id", "user_id", "order_date",
+                                            F.col("order_total").cast("decimal(38,2)").alias("order_total"))
+    summed = running_sum_within_groups(o, ["user_id"], ORDER_SEQUENCE, "order_total", "running_total")
+    return summed.select("order_id", "user_id", "order_date", F.col("running_total").cast("decimal(20,2)"))
 
 
 def signup_cohort_orders(users: DataFrame, orders: DataFrame) -> DataFrame:

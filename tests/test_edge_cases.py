@@ -169,3 +169,27 @@ def test_fold_key_ignores_case_and_trailing_spaces_only(spark):
     df = spark.createDataFrame([("A-1 ",), (" a-1",), ("á-1",)], "s string")
     keys = [r.k for r in df.select(fold_key("s").alias("k")).collect()]
     assert keys == ["a-1", " a-1", "á-1"]
+
+
+def test_running_sum_and_previous_row_with_a_hot_group(spark):
+    from shopflow.operators.keys import previous_in_groups, running_sum_within_groups
+
+    # one account holds most rows, so it spans several range partitions
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 7 + 2).cast("bigint").alias("u"),
+        ((F.col("id") * 37) % 4000).alias("t"),
+        (F.col("id") % 13).cast("decimal(38,2)").alias("v"),
+    )
+    rows = sorted(((r.u, r.t, r.v) for r in df.collect()))
+    expected, prev = {}, {}
+    last = {}
+    for u, t, v in rows:
+        total = expected.get(("sum", u), Decimal(0)) + v
+        expected[("sum", u)] = total
+        expected[(u, t)] = total
+        prev[(u, t)] = last.get(u)
+        last[u] = t
+    summed = running_sum_within_groups(df, ["u"], ["t"], "v", "run").collect()
+    assert all(r.run == expected[(r.u, r.t)] for r in summed) and len(summed) == 4000
+    linked = previous_in_groups(df, ["u"], ["t"], ["t"]).collect()
+    assert all(r.prev_t == prev[(r.u, r.t)] for r in linked) and len(linked) == 4000
