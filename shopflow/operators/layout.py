@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from shopflow.sources.storage import write_parquet
 
 
-def clustered_write(df: DataFrame, path: str, keys: list[str], sort: list[str] | None = None) -> DataFrame:
-    """Write ``df`` range-clustered by ``keys`` and sorted by ``keys`` + ``sort``; read it back."""
-    order = [*keys, *(sort or [])]
-    write_parquet(df.repartitionByRange(*keys).sortWithinPartitions(*order), path)
+def clustered_write(df: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """Write ``df`` range-partitioned and sorted by ``order``; read it back.
+
+    End ``order`` with a unique column: range bounds then split a value shared by many
+    rows (a heavy account, a common or NULL price) over several files instead of one.
+    """
+    write_parquet(df.repartitionByRange(*order).sortWithinPartitions(*order), path)
     return df.sparkSession.read.parquet(path)

@@ -79,7 +79,7 @@ def active_user_lookup(active_by_email: DataFrame, staged: DataFrame, ctx: RunCo
 def cluster_active_by_email(spark: SparkSession, users: DataFrame) -> DataFrame:
     """Write active accounts clustered by normalized email, for repeated bulk lookups."""
     active = users.where(F.col("is_active")).select("user_id", "email", lookup_key("email").alias("email_key"))
-    return clustered_write(active, new_folder(spark, "site_user_by_email"), ["email_key"])
+    return clustered_write(active, new_folder(spark, "site_user_by_email"), ["email_key", "user_id"])
 
 
 # --- jobs over a table folder ---------------------------------------------------------

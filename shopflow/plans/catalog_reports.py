@@ -164,7 +164,7 @@ def run_category_subtree_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_items_in_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items priced 100.00-500.00, served from a copy clustered by price."""
-    by_price = clustered_write(_items(spark, tables_dir), new_folder(spark, "product_item_by_price"), ["unit_price"])
+    by_price = clustered_write(_items(spark, tables_dir), new_folder(spark, "product_item_by_price"), ["unit_price", "product_item_id"])
     low, high = PRICE_RANGE
     return by_price.where(F.col("unit_price").between(F.lit(low), F.lit(high)))
 

@@ -185,12 +185,12 @@ def run_late_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_user_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order history with emails, written clustered by user and sorted by order date."""
     history = user_order_history(_orders(spark, tables_dir), read_table(spark, tables_dir, "site_user"))
-    return clustered_write(history, new_folder(spark, "user_order_history"), ["user_id"], ["order_date"])
+    return clustered_write(history, new_folder(spark, "user_order_history"), ["user_id", "order_date", "order_id"])
 
 
 def run_orders_in_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """December 2023 order records, served from a copy clustered by order date."""
-    by_date = clustered_write(_orders(spark, tables_dir), new_folder(spark, "shop_order_by_date"), ["order_date"])
+    by_date = clustered_write(_orders(spark, tables_dir), new_folder(spark, "shop_order_by_date"), ["order_date", "order_id"])
     return orders_in_date_range(by_date)
 
 
