@@ -60,6 +60,12 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
+def touch_file(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (a single atomic create)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a new Parquet dataset; fails if the folder already exists."""
     w = df.write.mode("errorifexists")
@@ -104,8 +110,7 @@ class TableStore:
     def publish(self, name: str, data_path: str) -> None:
         """Make an attempt the visible version of ``name``."""
         attempt = data_path.rstrip("/").rsplit("/", 1)[1]
-        fs, p = _fs(self.spark, f"{self.root}/_committed/{name}/{attempt}")
-        fs.create(p, False).close()
+        touch_file(self.spark, f"{self.root}/_committed/{name}/{attempt}")
 
     def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         data_path = self.write_attempt(name, df, partition_by)

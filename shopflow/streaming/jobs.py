@@ -12,6 +12,8 @@ boundaries or restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from shopflow.context import DEFAULT_CONTEXT, RunContext
 from shopflow.operators.lists import STAGED_KEY_COLUMNS
 from shopflow.plans.staging import STAGED_COLUMNS, add_staging_columns, unpack_feed
 from shopflow.sources.feed import FEED_SCHEMA
-from shopflow.sources.storage import TableStore, glob_paths, is_folder, new_folder, path_exists
+from shopflow.sources.storage import TableStore, glob_paths, is_folder, new_folder, path_exists, touch_file, write_parquet
 
 # Late order records can trail the newest event time by up to two years.
 ORDER_LATENESS = "800 days"
@@ -148,23 +150,63 @@ def review_winners(staged: DataFrame) -> DataFrame:
 class ReviewTableMerge:
     """``foreachBatch`` target merging changed winners into the stored review table.
 
-    Each batch writes a new version: the previous version without the changed review
-    ids, plus the changed rows. Versions are published per batch id and replays skip.
+    The table is split into hash buckets of review_id, each stored as its own Parquet
+    folder. A batch rewrites only the buckets its changed review ids fall into: the
+    bucket's previous rows without the changed ids, plus the changed rows. The batch
+    is committed by marker files naming its attempt and touched buckets, written after
+    the data; the current table is, per bucket, the folder of the latest committed
+    batch that touched it. A replayed batch id that is already committed is skipped.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.sink = VersionedSink(spark, root, "review")
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        # by default as many buckets as the session's shuffle partitions (sized for the data)
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("review_id"), F.lit(self.buckets)).cast("int")
+
+    def _committed(self) -> list[tuple[str, str]]:
+        done = glob_paths(self.spark, f"{self.root}/_batches/*/*/_DONE")
+        return sorted((d.split("/")[-3], d.split("/")[-2]) for d in done)
+
+    def current_paths(self) -> dict[int, str]:
+        """Bucket -> folder of its current rows."""
+        paths: dict[int, str] = {}
+        for batch, attempt in self._committed():
+            for entry in glob_paths(self.spark, f"{self.root}/_batches/{batch}/{attempt}/bucket-*"):
+                b = int(entry.rsplit("-", 1)[1])
+                paths[b] = f"{self.root}/data/{batch}-{attempt}/_bucket={b}"
+        return paths
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        store = self.sink._store(batch_id)
-        if store.committed("review"):
+        batch = f"{batch_id:012d}"
+        if glob_paths(self.spark, f"{self.root}/_batches/{batch}/*/_DONE"):
             return
-        previous = self.sink.latest()
-        rows = changed.select(*STAGED_COLUMNS)
-        if previous is not None:
-            kept = previous.join(rows.select("review_id"), "review_id", "left_anti")
-            rows = kept.select(*STAGED_COLUMNS).unionByName(rows)
-        store.commit("review", rows)
+        rows = changed.select(*STAGED_COLUMNS).withColumn("_bucket", self._bucket()).persist()
+        # one small number per touched bucket reaches the driver
+        touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
+        if touched:
+            current = self.current_paths()
+            merged = rows
+            previous = [current[b] for b in touched if b in current]
+            if previous:
+                old = self.spark.read.parquet(*previous).select(*STAGED_COLUMNS)
+                kept = old.join(rows.select("review_id"), "review_id", "left_anti")
+                merged = kept.withColumn("_bucket", self._bucket()).unionByName(rows)
+            attempt = uuid.uuid4().hex
+            write_parquet(merged, f"{self.root}/data/{batch}-{attempt}", partition_by=["_bucket"])
+            for b in touched:
+                touch_file(self.spark, f"{self.root}/_batches/{batch}/{attempt}/bucket-{b}")
+            touch_file(self.spark, f"{self.root}/_batches/{batch}/{attempt}/_DONE")
+        rows.unpersist()
+
+    def latest(self) -> DataFrame | None:
+        paths = self.current_paths()
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths.values()).select(*STAGED_COLUMNS)
 
 
 def start_review_upsert(spark: SparkSession, source: str, merge: ReviewTableMerge, checkpoint: str,
@@ -225,7 +267,7 @@ def run_stream_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = spark.read.parquet(src).schema
     merge = ReviewTableMerge(spark, f"{root}/versions")
     start_review_upsert(spark, src, merge, f"{root}/checkpoint", schema).awaitTermination()
-    result = merge.sink.latest()
+    result = merge.latest()
     if result is None:
         return spark.createDataFrame([], schema).select(*STAGED_COLUMNS)
     return result

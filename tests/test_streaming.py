@@ -65,5 +65,5 @@ def test_review_upsert_any_arrival_order(spark, sf001, duck_sf001):
     for part in late_first:
         part.coalesce(1).write.mode("append").parquet(source)
         streams.start_review_upsert(spark, source, merge, ckpt, schema, max_files=1).awaitTermination()
-    _, _, bad = diff(merge.sink.latest(), duck_sf001, streams.REVIEW_WINNERS_SQL)
+    _, _, bad = diff(merge.latest(), duck_sf001, streams.REVIEW_WINNERS_SQL)
     assert not bad, bad
