@@ -32,22 +32,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     e = _freeze(e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _freeze(nodes.select("node").where(F.col("node").isNotNull()).distinct().withColumn("label", F.col("node")))
+    # first round for free: a node's label starts as the smallest of itself and its neighbours
+    start = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_nl"))
+    nodes = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    labels = _freeze(nodes.join(start, "node", "left").select(
+        "node", F.least(F.col("node"), F.coalesce(F.col("_nl"), F.col("node"))).alias("label")))
     for _ in range(max_rounds):
         l_dst = labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl"))
         best = e.join(l_dst, "dst").groupBy(F.col("src").alias("node")).agg(F.min("_nl").alias("_nl"))
         step = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
+            "node", "label", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("_new")
         )
-        hop = step.select(F.col("node").alias("_ln"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, step["label"] == hop["_ln"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
+        hop = step.select(F.col("node").alias("_ln"), F.col("_new").alias("_ll"))
+        jumped = step.join(hop, step["_new"] == hop["_ln"], "left").select(
+            "node",
+            F.least(F.col("_new"), F.coalesce(F.col("_ll"), F.col("_new"))).alias("label"),
+            F.col("label").alias("_old"),
         )
         jumped = _freeze(jumped)
-        unchanged = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).isEmpty()
-        labels = jumped
+        # the convergence test scans the frozen round only: no join
+        unchanged = jumped.where(F.col("label") != F.col("_old")).isEmpty()
+        labels = jumped.drop("_old")
         if unchanged:
             break
     return labels

@@ -56,25 +56,25 @@ def near_duplicate_reviews(staged: DataFrame) -> DataFrame:
 def co_review_components(staged: DataFrame) -> DataFrame:
     """Products grouped into communities connected through shared reviewers.
 
-    Product and reviewer nodes share one id space with a type prefix that sorts products
-    first, so each component's smallest label is its smallest product id.
+    A reviewer of a single product cannot connect two products, so the graph is first
+    contracted to products: each reviewer of several products links all of them to the
+    smallest of them (a star, never all pairs). Components are then found on products
+    only, and reviewers are counted per component afterwards.
     """
-    edges = staged.select(
-        F.concat(F.lit("0"), F.col("product_id")).alias("src"), F.concat(F.lit("1"), F.col("user_id")).alias("dst")
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    labels = connected_components(nodes, edges)
-    typed = labels.select(
-        "label", F.substring("node", 1, 1).alias("_t"), F.expr("substring(node, 2)").alias("_id")
+    pairs = staged.select("product_id", "user_id").where(
+        F.col("product_id").isNotNull() & F.col("user_id").isNotNull()
+    ).distinct()
+    hubs = pairs.groupBy("user_id").agg(F.min("product_id").alias("_hub"), F.count(F.lit(1)).alias("_n"))
+    star = pairs.join(hubs.where(F.col("_n") > 1), "user_id").select(
+        F.col("product_id").alias("src"), F.col("_hub").alias("dst")
     )
-    sizes = typed.groupBy("label").agg(
-        F.count(F.when(F.col("_t") == "0", F.lit(1))).alias("n_products"),
-        F.count(F.when(F.col("_t") == "1", F.lit(1))).alias("n_users"),
-    )
-    products = typed.where(F.col("_t") == "0").join(sizes, "label")
-    return products.select(
-        F.col("_id").alias("product_id"), F.expr("substring(label, 2)").alias("component"), "n_products", "n_users"
+    labels = connected_components(pairs.select(F.col("product_id").alias("node")), star)
+    comp = labels.select(F.col("node").alias("product_id"), F.col("label").alias("component"))
+    users = pairs.join(comp, "product_id").select("component", "user_id").distinct()
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_products")).join(
+        users.groupBy("component").agg(F.count(F.lit(1)).alias("n_users")), "component"
     )
+    return comp.join(sizes, "component").select("product_id", "component", "n_products", "n_users")
 
 
 # --- jobs over a table folder ---------------------------------------------------------
