@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.text import fold_key, is_blank, trim_spaces
+from shopflow.functions.text import fold_key, is_blank
 from shopflow.operators.lists import PACKED_COLUMNS, explode_positions, token_counts
 from shopflow.operators.quality import (
     dangling_references,

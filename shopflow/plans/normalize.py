@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.context import DEFAULT_CONTEXT, RunContext
-from shopflow.functions.text import concat_text, fold_key, identity_key, left_chars
+from shopflow.functions.text import fold_key, identity_key, left_chars
 from shopflow.functions.time import null_ntz, run_time
 from shopflow.operators.dedup import distinct_folded, smallest_row
 from shopflow.operators.keys import append_keys, dense_keys, number_within_groups

@@ -54,6 +54,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def file_fingerprints(spark: SparkSession, path: str) -> list[str]:
+    """'path|size|modification time' of a file, or of every file directly in a folder."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    found = fs.listStatus(p) if status.isDirectory() else [status]
+    return sorted(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}" for s in found)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs, p = _fs(spark, pattern)
     found = fs.globStatus(p)
