@@ -200,11 +200,6 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staged_review")
 
 
-def _frozen(df: DataFrame) -> DataFrame:
-    """Materialize a parent table that several children read (cuts lineage reliably)."""
-    return df.checkpoint(eager=True)
-
-
 def run_build_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts for the reviewers of the staging table."""
     return build_users(_staged(spark, tables_dir))
@@ -222,7 +217,8 @@ def run_build_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _products(staged: DataFrame) -> DataFrame:
-    return _frozen(build_products(staged, build_categories(staged)))
+    # keyed tables are projections of a checkpoint, so reading them twice recomputes little
+    return build_products(staged, build_categories(staged))
 
 
 def run_build_product_items(spark: SparkSession, tables_dir: str) -> DataFrame:
