@@ -193,3 +193,16 @@ def test_running_sum_and_previous_row_with_a_hot_group(spark):
     assert all(r.run == expected[(r.u, r.t)] for r in summed) and len(summed) == 4000
     linked = previous_in_groups(df, ["u"], ["t"], ["t"]).collect()
     assert all(r.prev_t == prev[(r.u, r.t)] for r in linked) and len(linked) == 4000
+
+
+def test_both_substring_matching_ways_agree(spark, sf001, monkeypatch):
+    from shopflow.operators import matching
+    from shopflow.operators.lists import zip_across_feed
+    from shopflow.sources.tables import read_table
+
+    tuples = zip_across_feed(read_table(spark, sf001, "raw_feed"))
+    allow = read_table(spark, sf001, "allow_list")
+    broadcast = sorted(tuple(r) for r in matching.allowed_products_by_substring(tuples, allow).collect())
+    monkeypatch.setattr(matching, "SMALL_ALLOW_LIST", 0)
+    fragments = sorted(tuple(r) for r in matching.allowed_products_by_substring(tuples, allow).collect())
+    assert broadcast == fragments and len(broadcast) > 0

@@ -14,7 +14,6 @@ def plan_text(df) -> str:
 
 JVM_ONLY = [
     ("stage_reviews", staging.run_stage_reviews),
-    ("stage_reviews_global", staging.run_stage_reviews_global),
     ("build_products", normalize.run_build_products),
     ("build_reviews", normalize.run_build_reviews),
     ("check_foreign_keys", audits.run_check_foreign_keys),
@@ -45,3 +44,10 @@ def test_price_range_filter_reaches_the_scan(spark, sf001):
 def test_report_reads_only_needed_columns(spark, sf001):
     text = plan_text(review_reports.run_daily_review_counts(spark, sf001))
     assert "ReadSchema: struct<user_id:string,review_id:string,created_at:timestamp_ntz>" in text
+
+
+def test_feed_wide_matching_broadcasts_only_a_short_allow_list(spark, sf001, data_root):
+    text = plan_text(staging.run_stage_reviews_global(spark, sf001))
+    assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
+    text = plan_text(staging.run_stage_reviews_global(spark, f"{data_root}/sf0.1"))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
