@@ -83,11 +83,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 class TableStore:
-    """Named tables under one folder, each made visible by a commit marker.
+    """Named tables under one folder, each made visible by commit markers.
 
-    ``commit(name, df)`` writes ``df`` to a new attempt folder and then publishes it.
-    ``committed(name)`` tells whether a table has a marker, ``read(name)`` reads the
-    published attempt.
+    A table is the union of its published parts: a load publishes one part per table,
+    an append publishes one more. ``commit(name, df)`` writes ``df`` to a new attempt
+    folder and then publishes it; ``committed(name)`` tells whether a table has any
+    published part; ``read(name)`` reads all of them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -100,14 +101,14 @@ class TableStore:
     def committed(self, name: str) -> bool:
         return bool(self._markers(name))
 
-    def location(self, name: str) -> str:
+    def locations(self, name: str) -> list[str]:
         markers = self._markers(name)
         if not markers:
             raise KeyError(f"table {name} is not committed under {self.root}")
-        return f"{self.root}/{name}/{markers[0].rstrip('/').rsplit('/', 1)[1]}"
+        return [f"{self.root}/{name}/{m.rstrip('/').rsplit('/', 1)[1]}" for m in markers]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        return self.spark.read.parquet(*self.locations(name))
 
     def write_attempt(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new attempt folder that no reader sees yet; returns its path."""
@@ -116,7 +117,7 @@ class TableStore:
         return data_path
 
     def publish(self, name: str, data_path: str) -> None:
-        """Make an attempt the visible version of ``name``."""
+        """Make an attempt a visible part of ``name``."""
         attempt = data_path.rstrip("/").rsplit("/", 1)[1]
         touch_file(self.spark, f"{self.root}/_committed/{name}/{attempt}")
 
