@@ -113,3 +113,26 @@ def previous_in_groups(df: DataFrame, group_by: list[str], order_by: list, cols:
     cond = [keyed["_g"] == prev["_next"]] + [keyed[c].eqNullSafe(prev["_pg_" + c]) for c in group_by]
     joined = keyed.join(prev, cond, "left")
     return joined.select(keyed["*"], *[prev[prefix + c] for c in cols])
+
+
+def exclusive_prefix_sums(df: DataFrame, order_by: list, values: list[str], prefix: str = "before_") -> DataFrame:
+    """For each row, the sums of ``values`` over all rows earlier in ``order_by`` order.
+
+    Rows are range-partitioned on the order and frozen (so no task holds more than its
+    share), summed cumulatively within each range partition, and shifted by the totals
+    of the earlier partitions - one number per partition and value, collected to the
+    driver in a single aggregation.
+    """
+    frozen = _frozen_ranges(df, _cols(order_by)).withColumn("_part", F.shiftright(F.col("_pos"), _POS_BITS))
+    totals = {r["_part"]: r for r in frozen.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values]).collect()}
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    out = frozen
+    for v in values:
+        before, running = [], 0
+        for i in range(max(totals, default=-1) + 1):
+            before.append(running)
+            running += (totals[i][v] or 0) if i in totals else 0
+        arr = F.array(*[F.lit(b).cast("bigint") for b in before]) if before else F.array().cast("array<bigint>")
+        earlier = F.coalesce(F.sum(v).over(within), F.lit(0))
+        out = out.withColumn(prefix + v, (F.element_at(arr, (F.col("_part") + 1).cast("int")) + earlier).cast("bigint"))
+    return out.drop("_part", "_pos")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import split_tokens
-from shopflow.operators.keys import dense_keys, number_within_groups
+from shopflow.operators.keys import exclusive_prefix_sums
 
 PACKED_COLUMNS = ["user_id", "user_name", "review_id", "review_title", "review_content"]
 
@@ -87,21 +87,37 @@ def zip_across_feed(raw: DataFrame, order_col: str = "src_row") -> DataFrame:
     """The review tuples of the whole feed, each list numbered across all rows.
 
     Returns (tuple_no, user_id, user_name, review_id, review_title, review_content).
-    Every feed row first gets a distinct ordinal in ``order_col`` order (identical
-    re-delivered rows get distinct ordinals, consistently for all five lists); tokens
-    are then numbered per list in (ordinal, position) order. The five numbered lists are
-    aligned with one grouped shuffle on the number instead of four joins; numbers that
-    not all lists reach are dropped, so the shortest list sets the count.
+    Tokens are numbered per list in (``order_col``, position) order; re-delivered copies
+    of a row (same ``order_col``, same content) contribute their tokens once per copy,
+    one copy after the other. The numbering needs only each row's token counts: their
+    running totals in row order (computed over small rows, range-partitioned) give every
+    row the number of its first token. The five numbered lists are then aligned with one
+    grouped shuffle on the number; numbers that not all lists reach are dropped, so the
+    shortest list sets the count.
     """
-    rows = dense_keys(raw.select(order_col, *PACKED_COLUMNS), [order_col], "_r")
-    per_list = None
-    for c in PACKED_COLUMNS:
-        part = rows.select(
-            F.lit(c).alias("_list"), "_r", F.posexplode(split_tokens(c)).alias("_p", "_tok")
-        )
-        per_list = part if per_list is None else per_list.unionByName(part)
-    numbered = number_within_groups(per_list, ["_list"], ["_r", "_p"], "tuple_no")
-    aligned = numbered.groupBy("tuple_no").agg(
+    listings = raw.select(order_col, *PACKED_COLUMNS).groupBy(order_col).agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in PACKED_COLUMNS]
+    )
+    arrays = token_arrays(listings)
+    sizes = arrays.select(order_col, *[
+        (F.size("_t_" + c) * F.col("_copies")).cast("bigint").alias("_n_" + c) for c in PACKED_COLUMNS
+    ])
+    starts = exclusive_prefix_sums(sizes, [order_col], ["_n_" + c for c in PACKED_COLUMNS])
+    rows = arrays.join(starts, order_col)
+    # all five lists of a row in one pass: (list, first number, length, tokens) per list
+    lists = F.array(*[
+        F.struct(F.lit(c).alias("_list"), F.col("before__n_" + c).alias("_base"),
+                 F.size("_t_" + c).alias("_len"), F.col("_t_" + c).alias("_toks"))
+        for c in PACKED_COLUMNS
+    ])
+    per_row = rows.select("_copies", F.inline(lists))
+    per_copy = per_row.select("_list", "_base", "_len", "_toks",
+                              F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy"))
+    tokens = per_copy.select("_list", "_base", "_len", "_copy", F.posexplode("_toks").alias("_p", "_tok"))
+    per_list = tokens.select(
+        "_list", (F.col("_base") + F.col("_copy") * F.col("_len") + F.col("_p") + 1).alias("tuple_no"), "_tok"
+    )
+    aligned = per_list.groupBy("tuple_no").agg(
         *[F.max(F.when(F.col("_list") == c, F.col("_tok"))).alias(c) for c in PACKED_COLUMNS]
     )
     complete = F.lit(True)

@@ -206,3 +206,29 @@ def test_both_substring_matching_ways_agree(spark, sf001, monkeypatch):
     monkeypatch.setattr(matching, "SMALL_ALLOW_LIST", 0)
     fragments = sorted(tuple(r) for r in matching.allowed_products_by_substring(tuples, allow).collect())
     assert broadcast == fragments and len(broadcast) > 0
+
+
+def test_exclusive_prefix_sums_across_partitions(spark):
+    from shopflow.operators.keys import exclusive_prefix_sums
+
+    df = spark.range(0, 3000).select(((F.col("id") * 7919) % 3000).alias("o"), (F.col("id") % 5).alias("v"))
+    rows = sorted((r.o, r.v) for r in df.collect())
+    expected, running = {}, 0
+    for o, v in rows:
+        expected[o] = running
+        running += v
+    got = {r.o: r.before_v for r in exclusive_prefix_sums(df.repartition(7), ["o"], ["v"]).collect()}
+    assert got == expected
+
+
+def test_feed_wide_alignment_with_repeated_listing(spark):
+    # a listing delivered twice (same src_row, same content) contributes its tokens twice
+    f = feed(spark, [
+        (1, "P1", "U1,U2", "Ann,Bo", "R1,R2", "a,b", "x,y"),
+        (1, "P1", "U1,U2", "Ann,Bo", "R1,R2", "a,b", "x,y"),
+        (2, "P2", "U3", "Cy,Di", "R3", "c", "z"),
+    ])
+    from shopflow.operators.lists import zip_across_feed
+
+    got = sorted((r.tuple_no, r.user_id, r.user_name) for r in zip_across_feed(f).collect())
+    assert got == [(1, "U1", "Ann"), (2, "U2", "Bo"), (3, "U1", "Ann"), (4, "U2", "Bo"), (5, "U3", "Cy")]
