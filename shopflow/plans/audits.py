@@ -27,6 +27,12 @@ FEED_REQUIRED_COLUMNS = [
     "review_title", "review_content", "img_link", "product_link",
 ]
 
+# The feed's content columns (everything but the delivery's row number).
+FEED_CONTENT_COLUMNS = [
+    "product_id", "product_name", "category", "actual_price", "rating", "rating_count", "about_product",
+    "user_id", "user_name", "review_id", "review_title", "review_content", "img_link", "product_link",
+]
+
 # Declared character limits of the staging table's text columns.
 STAGED_LENGTH_LIMITS = [
     ("product_id", 50), ("product_name", 450), ("category", 200), ("user_id", 50), ("user_name", 100),
@@ -147,6 +153,22 @@ def shared_name_products(products: DataFrame) -> DataFrame:
     return _folded_groups(products, "product_name", "product_id", "product_name", "n_products", "product_ids", False)
 
 
+def repeated_feed_listings(raw: DataFrame) -> DataFrame:
+    """Listings delivered more than once: identical in all 14 content columns, new src_row.
+
+    Rows are grouped on a digest of their content, so the shuffle carries a 32-byte key
+    and a row number instead of the text; each group reports its smallest src_row as the
+    original, the number of copies and every src_row in ascending order.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in FEED_CONTENT_COLUMNS])), 256)
+    keyed = raw.select(digest.alias("_digest"), "product_id", "src_row")
+    groups = keyed.groupBy("_digest").agg(
+        F.min("product_id").alias("product_id"), F.count(F.lit(1)).alias("n_copies"),
+        F.min("src_row").alias("first_src_row"), F.array_sort(F.collect_list("src_row")).alias("src_rows"),
+    )
+    return groups.where(F.col("n_copies") >= 2).select("product_id", "first_src_row", "n_copies", "src_rows")
+
+
 def default_payment_conflicts(methods: DataFrame) -> DataFrame:
     """Accounts whose number of default payment methods is not exactly one."""
     per_user = methods.groupBy("user_id").agg(
@@ -215,6 +237,11 @@ def run_shared_name_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_name_products(read_table(spark, tables_dir, "product"))
 
 
+def run_repeated_feed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed listings delivered more than once with the same content."""
+    return repeated_feed_listings(read_table(spark, tables_dir, "raw_feed"))
+
+
 def run_default_payment_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts without exactly one default payment method."""
     return default_payment_conflicts(read_table(spark, tables_dir, "user_payment_method"))
@@ -289,3 +316,8 @@ SHARED_NAME_PRODUCTS_SQL = _folded_groups_sql("product", "product_name", "produc
 # Accounts without exactly one default payment method.
 DEFAULT_PAYMENT_CONFLICTS_SQL = """SELECT user_id, count(*) AS n_methods, count(*) FILTER (WHERE is_default) AS n_default
 FROM user_payment_method GROUP BY user_id HAVING count(*) FILTER (WHERE is_default) <> 1"""
+
+# Listings delivered more than once with identical content.
+REPEATED_FEED_LISTINGS_SQL = f"""SELECT min(product_id) AS product_id, min(src_row) AS first_src_row, count(*) AS n_copies,
+  list_sort(list(src_row)) AS src_rows
+FROM raw_feed GROUP BY {', '.join(FEED_CONTENT_COLUMNS)} HAVING count(*) >= 2"""
