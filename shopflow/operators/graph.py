@@ -1,8 +1,8 @@
 """Graph algorithms as iterated joins: connected components and parent-chain walks.
 
 Each round is a handful of joins and aggregations over the whole edge or node set; the
-state is checkpointed between rounds so lineage stays short and a lost executor only
-recomputes the current round.
+state is written to the shared folder between rounds so lineage stays short and a lost
+executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.sources.storage import shared_root
+from shopflow.sources.storage import freeze
 
 MAX_ROUNDS = 200
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return freeze(df, "graph")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -6,9 +6,10 @@
    holds the i-th slice of the global order (a hot key is split across partitions by
    the later ordering columns);
 2. tag each row with ``monotonically_increasing_id`` (partition index in the upper
-   bits, position within the partition in the lower 33 bits) and checkpoint, which
-   freezes the sampled range bounds and the positions so both passes below see the
-   same rows in the same places, even after an executor is lost;
+   bits, position within the partition in the lower 33 bits) and write the result as
+   Parquet to the shared folder, which freezes the sampled range bounds and the
+   positions so both passes below see the same rows in the same places, even after an
+   executor is lost;
 3. count rows per partition - one number per partition, a size bounded by the
    partition count - and turn the counts into running offsets on the driver;
 4. key = start + offset of the partition + position within it.
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.sources.storage import shared_root
+from shopflow.sources.storage import freeze
 
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
@@ -30,10 +31,13 @@ def _cols(cols) -> list[Column]:
 
 
 def _frozen_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order``, tagged with ``_pos`` and frozen."""
-    shared_root(df.sparkSession)
+    """Rows range-partitioned and sorted on ``order``, tagged with ``_pos`` and frozen.
+
+    ``_pos`` records the range partition and the position in it at write time, so the
+    stored copy can be read back with any split of files and still yield the same keys.
+    """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return freeze(ranged.withColumn("_pos", F.monotonically_increasing_id()), "ranges")
 
 
 def dense_keys(df: DataFrame, order_by: list, key: str, start: int = 1, keep_partition: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.sources.storage import shared_root
+from shopflow.sources.storage import freeze
 
 PRIME = 2147483647  # 2**31 - 1, the modulus of the MinHash hash family
 
@@ -63,13 +63,12 @@ def similar_pairs(docs: DataFrame, id_col: str, shingles_col: str, threshold: fl
 
     A pair with similarity s becomes a candidate with probability 1 - (1 - s**rows)**bands.
     """
-    shared_root(docs.sparkSession)
-    # shingle sets are read several times below: materialize them and their signatures once
-    groups = docs.select(
+    # shingle sets are read several times below: materialize them once
+    groups = freeze(docs.select(
         F.col(id_col), F.col(shingles_col),
         F.sha2(F.array_join(F.array_sort(F.col(shingles_col)), "\u0001"), 256).alias("_set"),
-    ).checkpoint(eager=True)
-    reps = groups.groupBy("_set").agg(F.first(shingles_col).alias("_sh")).checkpoint(eager=True)
+    ), "shingles")
+    reps = freeze(groups.groupBy("_set").agg(F.first(shingles_col).alias("_sh")), "shingle_sets")
     signed = minhash_signatures(reps.select("_set", shingle_hashes("_sh").alias("_h")), "_set", "_h", bands * rows, seed)
     banded = signed.select(
         "_set",

@@ -217,7 +217,7 @@ def run_build_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _products(staged: DataFrame) -> DataFrame:
-    # keyed tables are projections of a checkpoint, so reading them twice recomputes little
+    # keyed tables are projections of frozen Parquet, so reading them twice recomputes little
     return build_products(staged, build_categories(staged))
 
 

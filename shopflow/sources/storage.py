@@ -82,6 +82,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
+    """Materialize ``df`` as Parquet in the shared folder and return the stored copy.
+
+    Cuts lineage like a reliable checkpoint (a lost executor never forces the upstream
+    to be recomputed, and every later read sees the same rows), but stores columnar,
+    compressed files that later reads can prune.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "frozen", label)
+    write_parquet(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Named tables under one folder, each made visible by commit markers.
 
