@@ -90,3 +90,10 @@ def run_load_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the delivered feed files, quarantine bad rows, return the stored valid listings."""
     valid, _ = store_feed(spark, read_feed(spark, f"{tables_dir.rstrip('/')}/raw_feed.parquet", "parquet"))
     return valid
+
+
+# --- Reference SQL (DuckDB) for tests -------------------------------------------------
+
+# Feed rows that pass validation, unchanged.
+VALID_FEED_SQL = f"""SELECT {', '.join(FEED_COLUMNS)} FROM raw_feed WHERE src_row IS NOT NULL AND
+  {' AND '.join(f"{c} IS NOT NULL AND trim({c}, ' ') <> ''" for c in FEED_REQUIRED_TEXT)}"""
