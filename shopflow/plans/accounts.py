@@ -112,3 +112,16 @@ ACTIVE_USER_LOOKUP_SQL = """WITH ids AS (SELECT DISTINCT external_user_id AS ext
 probes AS (SELECT DISTINCT lower(strip_accents(rtrim(ext || '@EXAMPLE.COM', ' '))) AS k FROM ids)
 SELECT user_id, email FROM site_user WHERE is_active
   AND lower(strip_accents(rtrim(email, ' '))) IN (SELECT k FROM probes)"""
+
+# Accounts linked by normalized email or phone digits (at least 7), as components.
+USER_IDENTITY_CLUSTERS_SQL = """WITH RECURSIVE u AS (SELECT user_id, lower(strip_accents(trim(email, ' '))) AS e,
+  CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7 THEN regexp_replace(phone, '[^0-9]', '', 'g') END AS p
+  FROM site_user),
+hubs AS (SELECT e AS k, 'e' AS t, min(user_id) AS hub FROM u WHERE e IS NOT NULL GROUP BY e
+  UNION ALL SELECT p, 'p', min(user_id) FROM u WHERE p IS NOT NULL GROUP BY p),
+e0 AS (SELECT u.user_id AS a, h.hub AS b FROM u JOIN hubs h ON (h.t = 'e' AND h.k = u.e) OR (h.t = 'p' AND h.k = u.p)),
+edges AS (SELECT a AS src, b AS dst FROM e0 UNION SELECT b, a FROM e0),
+reach(node, label) AS (SELECT DISTINCT user_id, user_id FROM site_user
+  UNION SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node),
+comp AS (SELECT node, min(label) AS label FROM reach GROUP BY node)
+SELECT c.node AS user_id, c.label AS cluster_id, count(*) OVER (PARTITION BY c.label) AS cluster_size FROM comp c"""

@@ -210,3 +210,20 @@ SELECT id AS category_id,
   CASE WHEN NOT broken THEN CAST(len(chain) - 1 AS INTEGER) END AS depth,
   CASE WHEN NOT broken THEN list_reverse(chain) END AS path, broken
 FROM walk WHERE done"""
+
+# Products per category and per subtree, chains followed through existing rows only.
+CATEGORY_SUBTREE_COUNTS_SQL = """WITH RECURSIVE nodes AS (SELECT category_id AS id, min(parent_category_id) AS parent
+  FROM product_category GROUP BY category_id),
+walk(id, next, chain, done) AS (
+  SELECT id, parent, [id], parent IS NULL FROM nodes
+  UNION ALL
+  SELECT w.id, n.parent, CASE WHEN n.id IS NULL OR list_contains(w.chain, n.id) THEN w.chain ELSE list_append(w.chain, n.id) END,
+         n.id IS NULL OR list_contains(w.chain, n.id) OR n.parent IS NULL
+  FROM walk w LEFT JOIN nodes n ON n.id = w.next WHERE NOT w.done),
+chains AS (SELECT id, chain FROM walk WHERE done),
+direct AS (SELECT category_id, count(*) AS n FROM product WHERE category_id IN (SELECT id FROM nodes) GROUP BY 1),
+credited AS (SELECT unnest(c.chain) AS anc, d.n FROM chains c JOIN direct d ON d.category_id = c.id),
+subtree AS (SELECT anc, sum(n) AS n FROM credited GROUP BY anc)
+SELECT nodes.id AS category_id, CAST(coalesce(direct.n, 0) AS BIGINT) AS n_direct,
+  CAST(coalesce(subtree.n, 0) AS BIGINT) AS n_subtree
+FROM nodes LEFT JOIN direct ON direct.category_id = nodes.id LEFT JOIN subtree ON subtree.anc = nodes.id"""

@@ -96,3 +96,18 @@ def run_near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFram
 def run_co_review_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product communities linked by shared reviewers."""
     return co_review_components(_staged(spark, tables_dir))
+
+
+# --- Reference SQL (DuckDB) for tests -------------------------------------------------
+
+# Product communities: reachability over the reviewer-product graph, smallest product id.
+CO_REVIEW_COMPONENTS_SQL = """WITH RECURSIVE e0 AS (SELECT DISTINCT '0' || product_id AS a, '1' || user_id AS b FROM staged_review
+  WHERE product_id IS NOT NULL AND user_id IS NOT NULL),
+edges AS (SELECT a AS src, b AS dst FROM e0 UNION SELECT b, a FROM e0),
+nodes AS (SELECT DISTINCT src AS node FROM edges),
+reach(node, label) AS (SELECT node, node FROM nodes UNION SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node),
+comp AS (SELECT node, min(label) AS label FROM reach GROUP BY node),
+sizes AS (SELECT label, count(*) FILTER (WHERE node LIKE '0%') AS n_products,
+  count(*) FILTER (WHERE node LIKE '1%') AS n_users FROM comp GROUP BY label)
+SELECT substr(c.node, 2) AS product_id, substr(c.label, 2) AS component, s.n_products, s.n_users
+FROM comp c JOIN sizes s USING (label) WHERE c.node LIKE '0%'"""
