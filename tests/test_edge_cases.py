@@ -232,3 +232,19 @@ def test_feed_wide_alignment_with_repeated_listing(spark):
 
     got = sorted((r.tuple_no, r.user_id, r.user_name) for r in zip_across_feed(f).collect())
     assert got == [(1, "U1", "Ann"), (2, "U2", "Bo"), (3, "U1", "Ann"), (4, "U2", "Bo"), (5, "U3", "Cy")]
+
+
+def test_per_row_matching_ways_agree(spark, sf001, odd, monkeypatch):
+    from shopflow.operators import matching
+    from shopflow.sources.tables import read_table
+
+    for folder in [sf001, odd]:
+        raw, allow = read_table(spark, folder, "raw_feed"), read_table(spark, folder, "allow_list")
+        monkeypatch.setattr(matching, "SMALL_ALLOW_LIST", 256)
+        broadcast = sorted(tuple(r) for r in staging.stage_reviews(raw, allow, CTX).collect())
+        monkeypatch.setattr(matching, "SMALL_ALLOW_LIST", 0)
+        fragments = sorted(tuple(r) for r in staging.stage_reviews(raw, allow, CTX).collect())
+        assert broadcast == fragments and broadcast
+    tuples = staging.unpack_feed(feed(spark, [(1, "P1", "U123,U123", "Ann,Ann", "R1,R1", "t,t", "c,c")]))
+    allow = spark.createDataFrame([("P1", "U1"), ("P1", "23")], "product_id string, user_id string")
+    assert matching.keep_allowed_substring(tuples, allow).count() == 2
