@@ -218,5 +218,10 @@ def test_recommendations_are_unreviewed_products(spark, data_root):
     recs = learning.review_recommendations(staged, k=5)
     seen = staged.select("user_id", "product_id").distinct()
     assert recs.join(seen, ["user_id", "product_id"]).count() == 0
-    assert recs.groupBy("user_id").count().where("count > 5").count() == 0
-    assert recs.select("user_id").distinct().count() > 0
+    per_user = {r.user_id: r["count"] for r in recs.groupBy("user_id").count().collect()}
+    n_products = staged.select("product_id").distinct().count()
+    reviewed = {r.user_id: r.n for r in seen.groupBy("user_id").agg(F.count("*").alias("n")).collect()}
+    # every reviewer gets k unreviewed products whenever the catalog has that many
+    assert all(per_user.get(u, 0) == min(5, n_products - n) for u, n in reviewed.items())
+    ranks = recs.groupBy("user_id").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi")).collect()
+    assert all(r.lo == 1 and r.hi == per_user[r.user_id] for r in ranks)
