@@ -91,3 +91,12 @@ def test_feed_csv_round_trip_and_quarantine(spark):
     q = quarantine.collect()
     assert len(q) == 1 and q[0].failed_columns == ["user_id"]
     assert valid.count() + quarantine.count() == feed.count()
+
+
+def test_loaded_tables_are_registered_in_a_namespace(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    raw, allow = _inputs(spark, folder)
+    db = "shop_loaded_" + uuid.uuid4().hex[:8]
+    counts = {r.table_name: r.row_count for r in pipeline.load_shop_database(spark, raw, allow, root=_root(spark), database=db).collect()}
+    for name, n in counts.items():
+        assert spark.table(f"{db}.{name}").count() == n
