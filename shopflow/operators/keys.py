@@ -11,7 +11,8 @@
    positions so both passes below see the same rows in the same places, even after an
    executor is lost;
 3. count rows per partition - one number per partition, a size bounded by the
-   partition count - and turn the counts into running offsets on the driver;
+   partition count - and turn the counts into running offsets on the driver, which
+   are broadcast back as a table of one row per partition;
 4. key = start + offset of the partition + position within it.
 """
 
@@ -46,20 +47,28 @@ def dense_keys(df: DataFrame, order_by: list, key: str, start: int = 1, keep_par
     Rows tied on ``order_by`` get distinct consecutive keys in an unspecified order.
     With ``keep_partition`` the range partition index stays as column ``_part``.
     """
-    frozen = _frozen_ranges(df, _cols(order_by))
-    part = F.shiftright(F.col("_pos"), _POS_BITS)
+    frozen = _frozen_ranges(df, _cols(order_by)).withColumn("_part", F.shiftright(F.col("_pos"), _POS_BITS))
     # one row per partition reaches the driver: bounded by the partition count
-    counts = dict(frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1))).collect())
-    before, running = [], 0
+    counts = dict(frozen.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets = _offsets(df.sparkSession, counts, start)
+    keyed = frozen.join(F.broadcast(offsets), "_part").withColumn(
+        key, (F.col("_first") + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))).cast("bigint")
+    )
+    keyed = keyed.drop("_first", "_pos")
+    return keyed if keep_partition else keyed.drop("_part")
+
+
+def _offsets(spark, counts: dict[int, int], start: int = 0) -> DataFrame:
+    """(_part, _first): running totals of per-partition counts, one row per partition.
+
+    Built on the driver from the collected counts and broadcast: its size is bounded by
+    the number of range partitions, whatever the data size.
+    """
+    rows, running = [], start
     for i in range(max(counts, default=-1) + 1):
-        before.append(running)
-        running += counts.get(i, 0)
-    offsets = F.array(*[F.lit(b).cast("bigint") for b in before]) if before else F.array().cast("array<bigint>")
-    first = F.lit(start).cast("bigint") + F.element_at(offsets, (part + 1).cast("int"))
-    keyed = frozen.withColumn(key, (first + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))).cast("bigint"))
-    if keep_partition:
-        keyed = keyed.withColumn("_part", part)
-    return keyed.drop("_pos")
+        rows.append((i, running))
+        running += counts.get(i, 0) or 0
+    return spark.createDataFrame(rows, "_part long, _first long")
 
 
 def append_keys(df: DataFrame, existing: DataFrame, existing_key: str, order_by: list, key: str) -> DataFrame:
@@ -128,15 +137,12 @@ def exclusive_prefix_sums(df: DataFrame, order_by: list, values: list[str], pref
     driver in a single aggregation.
     """
     frozen = _frozen_ranges(df, _cols(order_by)).withColumn("_part", F.shiftright(F.col("_pos"), _POS_BITS))
-    totals = {r["_part"]: r for r in frozen.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values]).collect()}
+    totals = frozen.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values]).collect()
     within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     out = frozen
     for v in values:
-        before, running = [], 0
-        for i in range(max(totals, default=-1) + 1):
-            before.append(running)
-            running += (totals[i][v] or 0) if i in totals else 0
-        arr = F.array(*[F.lit(b).cast("bigint") for b in before]) if before else F.array().cast("array<bigint>")
+        offsets = _offsets(df.sparkSession, {r["_part"]: r[v] for r in totals}).withColumnRenamed("_first", "_o_" + v)
+        out = out.join(F.broadcast(offsets), "_part")
         earlier = F.coalesce(F.sum(v).over(within), F.lit(0))
-        out = out.withColumn(prefix + v, (F.element_at(arr, (F.col("_part") + 1).cast("int")) + earlier).cast("bigint"))
+        out = out.withColumn(prefix + v, (F.col("_o_" + v) + earlier).cast("bigint")).drop("_o_" + v)
     return out.drop("_part", "_pos")
