@@ -241,6 +241,7 @@ def test_per_row_matching_ways_agree(spark, sf001, odd, monkeypatch):
     for folder in [sf001, odd]:
         raw, allow = read_table(spark, folder, "raw_feed"), read_table(spark, folder, "allow_list")
         monkeypatch.setattr(matching, "SMALL_ALLOW_LIST", 256)
+        monkeypatch.setattr(matching, "BROADCAST_ALLOW_ROWS", 100_000)
         broadcast = sorted(tuple(r) for r in staging.stage_reviews(raw, allow, CTX).collect())
         monkeypatch.setattr(matching, "SMALL_ALLOW_LIST", 0)
         fragments = sorted(tuple(r) for r in staging.stage_reviews(raw, allow, CTX).collect())
