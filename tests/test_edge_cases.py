@@ -203,7 +203,7 @@ def test_both_substring_matching_ways_agree(spark, sf001, monkeypatch):
     tuples = zip_across_feed(read_table(spark, sf001, "raw_feed"))
     allow = read_table(spark, sf001, "allow_list")
     broadcast = sorted(tuple(r) for r in matching.allowed_products_by_substring(tuples, allow).collect())
-    monkeypatch.setattr(matching, "SMALL_ALLOW_LIST", 0)
+    monkeypatch.setattr(matching, "SCANNED_ALLOW_LIST", 0)
     fragments = sorted(tuple(r) for r in matching.allowed_products_by_substring(tuples, allow).collect())
     assert broadcast == fragments and len(broadcast) > 0
 

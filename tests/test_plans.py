@@ -46,8 +46,11 @@ def test_report_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<user_id:string,review_id:string,created_at:timestamp_ntz>" in text
 
 
-def test_feed_wide_matching_broadcasts_only_a_short_allow_list(spark, sf001, data_root):
+def test_feed_wide_matching_broadcasts_only_a_short_allow_list(spark, sf001, monkeypatch):
+    from shopflow.operators import matching
+
     text = plan_text(staging.run_stage_reviews_global(spark, sf001))
     assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
-    text = plan_text(staging.run_stage_reviews_global(spark, f"{data_root}/sf0.1"))
+    monkeypatch.setattr(matching, "SCANNED_ALLOW_LIST", 0)
+    text = plan_text(staging.run_stage_reviews_global(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
