@@ -12,7 +12,7 @@
    executor is lost;
 3. count rows per partition - one number per partition, a size bounded by the
    partition count - and turn the counts into running offsets on the driver, which
-   are broadcast back as a table of one row per partition;
+   go back into the plan as one constant array;
 4. key = start + offset of the partition + position within it.
 """
 
@@ -50,25 +50,24 @@ def dense_keys(df: DataFrame, order_by: list, key: str, start: int = 1, keep_par
     frozen = _frozen_ranges(df, _cols(order_by)).withColumn("_part", F.shiftright(F.col("_pos"), _POS_BITS))
     # one row per partition reaches the driver: bounded by the partition count
     counts = dict(frozen.groupBy("_part").agg(F.count(F.lit(1))).collect())
-    offsets = _offsets(df.sparkSession, counts, start)
-    keyed = frozen.join(F.broadcast(offsets), "_part").withColumn(
-        key, (F.col("_first") + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))).cast("bigint")
-    )
-    keyed = keyed.drop("_first", "_pos")
+    first = _partition_offset(counts, start)
+    keyed = frozen.withColumn(key, (first + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))).cast("bigint"))
+    keyed = keyed.drop("_pos")
     return keyed if keep_partition else keyed.drop("_part")
 
 
-def _offsets(spark, counts: dict[int, int], start: int = 0) -> DataFrame:
-    """(_part, _first): running totals of per-partition counts, one row per partition.
+def _partition_offset(counts: dict[int, int], start: int = 0) -> Column:
+    """The running total of per-partition counts before each row's partition.
 
-    Built on the driver from the collected counts and broadcast: its size is bounded by
-    the number of range partitions, whatever the data size.
+    The totals (one per range partition, computed on the driver) become one constant
+    array written as a single SQL literal, looked up by partition index.
     """
-    rows, running = [], start
+    before, running = [], start
     for i in range(max(counts, default=-1) + 1):
-        rows.append((i, running))
+        before.append(running)
         running += counts.get(i, 0) or 0
-    return spark.createDataFrame(rows, "_part long, _first long")
+    table = F.expr("array(" + ", ".join(f"CAST({b} AS BIGINT)" for b in before) + ")") if before else F.array().cast("array<bigint>")
+    return F.element_at(table, (F.col("_part") + 1).cast("int"))
 
 
 def append_keys(df: DataFrame, existing: DataFrame, existing_key: str, order_by: list, key: str) -> DataFrame:
@@ -141,8 +140,7 @@ def exclusive_prefix_sums(df: DataFrame, order_by: list, values: list[str], pref
     within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     out = frozen
     for v in values:
-        offsets = _offsets(df.sparkSession, {r["_part"]: r[v] for r in totals}).withColumnRenamed("_first", "_o_" + v)
-        out = out.join(F.broadcast(offsets), "_part")
+        first = _partition_offset({r["_part"]: r[v] for r in totals})
         earlier = F.coalesce(F.sum(v).over(within), F.lit(0))
-        out = out.withColumn(prefix + v, (F.col("_o_" + v) + earlier).cast("bigint")).drop("_o_" + v)
+        out = out.withColumn(prefix + v, (first + earlier).cast("bigint"))
     return out.drop("_part", "_pos")
