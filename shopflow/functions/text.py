@@ -38,24 +38,26 @@ def fold_key(c: str | Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str, str]:
-    """Characters whose canonical decomposition is a base letter plus combining marks.
+    """Characters of the Basic Multilingual Plane that lose their accents under NFD.
 
-    Built by rule from the Unicode database for the Latin, Greek and Cyrillic blocks:
-    every precomposed character maps to its base character, and combining marks
-    (U+0300-U+036F) are deleted. Characters without a canonical decomposition, such as
-    'ø' or 'ß', are left alone, as in NFD.
+    Built by rule from the Unicode database: every precomposed character whose
+    canonical decomposition is one base character plus combining marks maps to that
+    base character, and every combining mark (non-zero combining class) is deleted.
+    Characters without such a decomposition, such as 'ø' or 'ß', are left alone, as
+    in NFD.
     """
     src, dst, drop = [], [], []
-    ranges = [(0x00C0, 0x024F), (0x0370, 0x03FF), (0x0400, 0x04FF), (0x1E00, 0x1EFF), (0x1F00, 0x1FFF)]
-    for lo, hi in ranges:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-            if len(base) == 1 and base != ch:
-                src.append(ch)
-                dst.append(base)
-    for cp in range(0x0300, 0x0370):
-        drop.append(chr(cp))
+    for cp in range(0x00C0, 0x10000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        if unicodedata.combining(ch):
+            drop.append(ch)
+            continue
+        base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
     return "".join(src), "".join(dst), "".join(drop)
 
 

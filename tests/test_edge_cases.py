@@ -249,3 +249,16 @@ def test_per_row_matching_ways_agree(spark, sf001, odd, monkeypatch):
     tuples = staging.unpack_feed(feed(spark, [(1, "P1", "U123,U123", "Ann,Ann", "R1,R1", "t,t", "c,c")]))
     allow = spark.createDataFrame([("P1", "U1"), ("P1", "23")], "product_id string, user_id string")
     assert matching.keep_allowed_substring(tuples, allow).count() == 2
+
+
+def test_accent_folding_matches_canonical_decomposition(spark):
+    import unicodedata
+
+    from shopflow.functions.text import strip_accents
+
+    # made-up words with accents from several scripts, plus a few letters NFD keeps
+    words = ["Åse", "résumé", "Dvořák", "Ελληνικά", "Йошкар", "Tiếng Việt", "søren", "straße", "é"]
+    got = [r.s for r in spark.createDataFrame([(w,) for w in words], "w string")
+           .select(strip_accents("w").alias("s")).collect()]
+    expected = ["".join(c for c in unicodedata.normalize("NFD", w) if not unicodedata.combining(c)) for w in words]
+    assert got == expected
