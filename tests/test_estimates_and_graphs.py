@@ -225,3 +225,20 @@ def test_recommendations_are_unreviewed_products(spark, data_root):
     assert all(per_user.get(u, 0) == min(5, n_products - n) for u, n in reviewed.items())
     ranks = recs.groupBy("user_id").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi")).collect()
     assert all(r.lo == 1 and r.hi == per_user[r.user_id] for r in ranks)
+
+
+def test_heavy_reviewers_with_one_reviewer_holding_a_third(spark):
+    # made-up reviewer ids: one writes a third of all rows, the rest are spread thin
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("U"), (F.col("id") % 997).cast("string")))
+        .alias("user_id")
+    ).repartition(7)
+    got = {r.user_id: r.est_rows for r in review_patterns.approx_heavy_reviewers(rows).collect()}
+    exact = {r.user_id: r["count"] for r in rows.groupBy("user_id").count().collect()}
+    n = 30000
+    assert abs(got["HOT"] - exact["HOT"]) <= 0.0005 * n
+    for u, c in exact.items():
+        if c >= 0.002 * n:
+            assert u in got
+        if c < 0.0015 * n:
+            assert u not in got
