@@ -262,3 +262,17 @@ def test_accent_folding_matches_canonical_decomposition(spark):
            .select(strip_accents("w").alias("s")).collect()]
     expected = ["".join(c for c in unicodedata.normalize("NFD", w) if not unicodedata.combining(c)) for w in words]
     assert got == expected
+
+
+def test_upserts_are_idempotent(spark, sf001):
+    from shopflow.sources.tables import read_table
+
+    staged = read_table(spark, sf001, "staged_review")
+    users = normalize.upsert_users(read_table(spark, sf001, "site_user"), staged, CTX)
+    once = sorted(tuple(r) for r in users.collect())
+    twice = sorted(tuple(r) for r in normalize.upsert_users(spark.createDataFrame(once, users.schema), staged, CTX).collect())
+    assert once == twice
+    cats = normalize.upsert_categories(read_table(spark, sf001, "product_category"), staged, CTX)
+    once = sorted(tuple(r) for r in cats.collect())
+    again = normalize.upsert_categories(spark.createDataFrame(once, cats.schema), staged, CTX)
+    assert sorted(tuple(r) for r in again.collect()) == once
