@@ -100,3 +100,16 @@ def test_loaded_tables_are_registered_in_a_namespace(spark, data_root):
     counts = {r.table_name: r.row_count for r in pipeline.load_shop_database(spark, raw, allow, root=_root(spark), database=db).collect()}
     for name, n in counts.items():
         assert spark.table(f"{db}.{name}").count() == n
+
+
+def test_feed_rows_are_either_stored_or_quarantined(spark, odd):
+    from shopflow.sources.feed import FEED_REQUIRED_TEXT
+
+    feed = read_feed(spark, f"{odd}/raw_feed.parquet", "parquet")
+    valid, quarantine = store_feed(spark, feed, root=f"{_root(spark)}/raw_feed")
+    assert valid.count() + quarantine.count() == feed.count()
+    for r in quarantine.collect():
+        assert r.failed_columns
+        for c in r.failed_columns:
+            v = r[c]
+            assert v is None or (c in FEED_REQUIRED_TEXT and v.strip(" ") == "")
