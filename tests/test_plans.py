@@ -54,3 +54,8 @@ def test_feed_wide_matching_broadcasts_only_a_short_allow_list(spark, sf001, mon
     monkeypatch.setattr(matching, "SCANNED_ALLOW_LIST", 0)
     text = plan_text(staging.run_stage_reviews_global(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_top_n_per_group_limits_before_the_shuffle(spark, sf001):
+    text = plan_text(review_reports.run_top_products_per_category(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
