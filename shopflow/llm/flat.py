@@ -11,11 +11,15 @@ Hashes are equal on every machine and in every batch, so they can be joined on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -137,3 +141,29 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield batch.slice(start, min(end, batch.num_rows) - start)
             start = end
+
+
+def add_column(docs: DataFrame, name: str, kind: DataType, compute: Callable[[pa.Array], pa.Array],
+               text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with one more column computed from the text, in Arrow batches and without a shuffle.
+
+    A column already called ``name`` is replaced. ``keep`` names the columns to return
+    (default: all), so that texts need not travel back.
+    """
+    docs = docs.drop(name)
+    keep = docs.columns if keep is None else keep
+    at = [docs.columns.index(c) for c in keep]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in at), compute(batch.column(text_col))], [*keep, name])
+
+    return docs.mapInArrow(run, StructType([*(docs.schema[c] for c in keep), StructField(name, kind)]))
+
+
+def sample_by_label(rows: DataFrame, most: int, id_col: str = "doc_id", label_col: str = "label") -> DataFrame:
+    """At most ``most`` rows (id, label) of each label, chosen by a hash of the id; rows without either are left out."""
+    rows = rows.select(F.col(id_col).alias(id_col), F.col(label_col).alias(label_col)).dropna()
+    labels = sorted(r[0] for r in rows.select(label_col).distinct().collect())
+    parts = [rows.where(F.col(label_col) == x).orderBy(F.xxhash64(id_col), id_col).limit(most) for x in labels]
+    return reduce(DataFrame.unionByName, parts, rows.limit(0))
