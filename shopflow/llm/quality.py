@@ -26,13 +26,9 @@ LEAST_SCORE = -0.1
 WINDOW = 8
 
 
-def _hashes(text: Column) -> Column:
-    return F.transform(words(text), lambda w: F.xxhash64(w))
-
-
-def _ngrams(hashes: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbouring words."""
-    return F.transform(F.concat(hashes, pair_hashes(hashes, behind(hashes, 1))), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+def _bucket(*hashes: Column) -> Column:
+    """Bucket of a word, or of a word and the next one; behind the last word stands the end of the text."""
+    return F.pmod(F.xxhash64(*(F.coalesce(h, F.lit(0)) for h in hashes)), F.lit(BUCKETS)).cast("int")
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -57,9 +53,12 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
 
     Counts go to the driver once per bucket. Without trusted documents all ratios are 0.
     """
-    marked = docs.select(F.col(id_col).alias("id"), _ngrams(_hashes(F.col(text_col))).alias("ngrams")).join(
+    marked = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).join(
         F.broadcast(trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct()), "id", "left")
-    counts = marked.select("trusted", F.explode("ngrams").alias("bucket")).groupBy("bucket").agg(
+    pairs = marked.select("trusted", F.explode(F.arrays_zip(
+        F.col("words").alias("word"), behind(F.col("words"), 1).alias("next"))).alias("pair"))
+    word, following = F.xxhash64("pair.word"), F.when(F.col("pair.next").isNotNull(), F.xxhash64("pair.next"))
+    counts = pairs.select("trusted", F.explode(F.array(_bucket(word), _bucket(word, following))).alias("bucket")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("all"), F.count("trusted").alias("trusted")).collect()
     total, target = sum(r["all"] for r in counts), sum(r.trusted for r in counts)
     weights = [0.0] * BUCKETS
@@ -80,19 +79,24 @@ def judge_quality(docs: DataFrame, weights: list[float], least_score: float = LE
     text = F.coalesce(F.col(text_col), F.lit(""))
     table = F.split(F.lit(" ".join(f"{w:.5f}" for w in weights)), " ").cast("array<double>")
     lines = F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), lambda line: F.xxhash64(line))
-    score = let(F.col("_hashes"), lambda h: let(_ngrams(h), lambda grams: F.aggregate(
-        grams, F.lit(0.0), lambda total, b: total + F.get(table, b)) / F.greatest(F.lit(1), F.size(grams))))
-    measured = docs.drop("quality").withColumn("_words", words(text)).withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    measured = measured.withColumn("quality", F.struct(
+    ratios = F.transform("_hashes", lambda h, i: F.get(table, _bucket(h)) + F.get(table, _bucket(h, F.get("_hashes", i + 1))))
+    score = F.aggregate(ratios, F.lit(0.0), lambda total, x: total + x) / F.greatest(F.lit(1), 2 * F.size("_hashes"))
+    measures = F.struct(
         F.size("_words").cast("bigint").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("_hashes")).cast("bigint").alias("n_repeat_words"),
-        score.alias("score"))).drop("_words", "_hashes")
-    q = F.col("quality")
-    failed = (q["n_words"] < 20) | (100 * q["n_repeat_words"] > 30 * q["n_words"])
-    return measured.withColumn("quality", q.withField("base_failed", failed).withField("kept", ~failed & (q["score"] >= least_score)))
+        score.alias("score"))
+
+    def verdict(q: Column) -> Column:
+        failed = (q["n_words"] < 20) | (100 * q["n_repeat_words"] > 30 * q["n_words"])
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
+        return F.struct(*(q[n].alias(n) for n in names), failed.alias("base_failed"), (~failed & (q["score"] >= least_score)).alias("kept"))
+
+    split = docs.drop("quality").withColumn("_words", words(text))
+    hashed = split.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+    return hashed.withColumn("quality", let(measures, verdict)).drop("_words", "_hashes")
 
 
 def run_judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
