@@ -6,14 +6,16 @@ A repeated passage of ``length`` words or more is found in three steps:
    it as its anchor: the one with the smallest hash (winnowing). Equal windows choose
    equal anchors, so only documents that share an anchor can share a window, and about
    one word in eight is an anchor.
-2. *Extension.* Documents holding an anchor that some other document holds too compare
-   all windows that chose this anchor, to both sides of it.
+2. *Extension.* An anchor that several documents hold is extended to both sides, over all
+   windows that chose it. Where the whole stretch is found in an earlier document, all its
+   windows are repeats. The first document with a stretch compares its windows one by one,
+   as other stretches may share a part of them.
 3. *Maximal repeats.* Windows that already started earlier are merged into maximal spans,
    and the words in them are removed.
 
 All groupings are sums over (hash, document) pairs: no two documents are ever paired, so a
 passage that a third of all documents share costs one row for each of them. Documents are
-shuffled once; both later steps read the same exchange.
+shuffled once; all later steps read the same exchange.
 """
 
 from __future__ import annotations
@@ -75,6 +77,11 @@ def _listed(batch: pa.RecordBatch) -> np.ndarray:
                        zero_copy_only=False)).astype(np.int64)))
 
 
+def _with_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only documents that have a list beside them."""
+    return (batch.filter(batch.column("hashes").is_valid()) for batch in batches)
+
+
 def _seeds(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -87,28 +94,52 @@ def _seeds(length: int):
     return run
 
 
+def _stretches(words: Words, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows with one anchor form a stretch.
+
+    Returns the stretch of each window, and the anchor's hash, text and hash of all words of each stretch.
+    """
+    anchors, seeds = _anchors(words, at, length)
+    new = np.diff(anchors, prepend=-1) != 0
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at)) - 1
+    return np.cumsum(new) - 1, seeds[anchors[first]], words.text_of[at[first]], run_hashes(words.hashes, at[first], at[last] + length)
+
+
 def _extend(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(_with_list(batches)):
             words = split_words(*text_bytes(batch.column("text")))
-            at, hashes = words.windows(length)
-            anchors, seeds = _anchors(words, at, length)
-            texts = words.text_of[at]
-            shared = np.isin(_within(seeds[anchors], texts), _listed(batch))
+            _, seeds, texts, hashes = _stretches(words, _window_starts(words, length), length)
+            shared = np.isin(_within(seeds, texts), _listed(batch))
             texts, hashes = texts[shared], hashes[shared]
             new = ~_again(_within(hashes, texts))
             yield _rows(batch, texts[new], hashes[new])
     return run
 
 
+def _compare(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(_with_list(batches)):
+            words = split_words(*text_bytes(batch.column("text")))
+            at, hashes = words.windows(length)
+            stretch, _, texts, whole = _stretches(words, at, length)
+            listed = np.isin(_within(whole, texts), _listed(batch))[stretch]
+            texts, hashes = words.text_of[at][listed], hashes[listed]
+            new = ~_again(_within(hashes, texts))
+            yield _rows(batch, texts[new], hashes[new])
+    return run
+
+
 def _remove(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             words = split_words(data, offsets)
             at, hashes = words.windows(length)
-            keys = _within(hashes, words.text_of[at])
-            repeated = at[_again(keys) | np.isin(keys, _listed(batch))]
+            keys, listed = _within(hashes, words.text_of[at]), _listed(batch)
+            stretch, _, texts, whole = _stretches(words, at, length)
+            repeated = at[_again(keys) | np.isin(keys, listed) | np.isin(_within(whole, texts), listed)[stretch]]
             gone = cover(repeated, repeated + length, len(words.hashes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(words.counts), *_spans(words, gone), _join_words(data, offsets, words, ~gone)],
@@ -141,6 +172,11 @@ def _join_words(data: np.ndarray, offsets: np.ndarray, words: Words, kept: np.nd
         len(offsets) - 1, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[take])).cast(pa.string())
 
 
+def _with_first(pairs: DataFrame) -> DataFrame:
+    """(hash, id) pairs with the smallest id of each hash."""
+    return pairs.join(pairs.groupBy("hash").agg(F.min("id").alias("first")), "hash")
+
+
 def remove_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word in a run of ``length`` words that also starts earlier.
 
@@ -160,9 +196,11 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
     shared = seeds.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("hash")
     seeded = seeds.join(shared, "hash").groupBy("id").agg(listed)
 
-    windows = docs.join(seeded, "id").mapInArrow(_extend(length), pairs)
-    first = windows.groupBy("hash").agg(F.min("id").alias("first"))
-    later = windows.join(first, "hash").where("id > first").groupBy("id").agg(listed)
+    # left joins all three: inner ones would filter the documents first, and so shuffle them once more
+    stretches = _with_first(docs.join(seeded, "id", "left").mapInArrow(_extend(length), pairs))
+    opened = stretches.where("id = first").groupBy("id").agg(listed)
+    windows = _with_first(docs.join(opened, "id", "left").mapInArrow(_compare(length), pairs))
+    later = stretches.unionByName(windows).where("id > first").groupBy("id").agg(listed)
 
     schema = f"id {kind}, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>, text string"
     return docs.join(later, "id", "left").mapInArrow(_remove(length), schema).withColumnRenamed("id", id_col)
