@@ -10,10 +10,11 @@
 3. *Counting.* Classes that meet count their equal coordinates, and candidates that pass
    are confirmed on their full sets.
 4. *Skipping.* Only the connected component of a document is asked for, so classes already
-   connected need no comparison. First, each list of postings is compared with one leader;
-   each round merges components. What is then left outside a list's largest component is
-   compared with all others in the list. A group of copies so costs about its size, not
-   its square, and no link is left out.
+   connected need no comparison. First, each list of postings is compared with one leader,
+   the class with the fewest shingles of its own, which is the most typical copy; each round
+   merges components. What is then left outside a list's largest component is compared with
+   all others in the list, but for pairs whose own shingles alone rule a link out. A group of
+   copies so costs about its size, not its square, and no link is left out.
 """
 
 from __future__ import annotations
@@ -93,6 +94,22 @@ def _agree(a: str, b: str) -> F.Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= MATCHES
 
 
+def _may_link(a: str, b: str, percent: int) -> F.Column:
+    """Can two sets be similar enough, given their sizes and the shingles that no other candidate has?"""
+    def fits(size: str, own: str, other: str) -> F.Column:
+        return 100 * (F.col(size) - F.col(own)) >= percent * (F.col(other) + F.col(own))
+
+    return fits(f"{a}size", f"{a}own", f"{b}size") & fits(f"{b}size", f"{b}own", f"{a}size")
+
+
+def _measure(sets: DataFrame) -> DataFrame:
+    """(id, size, own) of each set; ``own`` counts the shingles found in no other set."""
+    single = sets.select("id", F.explode("members").alias("shingle")).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("id").alias("id")).where("sets = 1")
+    return sets.select("id", F.size("members").alias("size")).join(
+        single.groupBy("id").agg(F.count(F.lit(1)).alias("own")), "id", "left").fillna(0, ["own"])
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose full sets are similar enough."""
     a, b = (sets.select(F.col("id").alias(end), F.col("members").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
@@ -102,23 +119,24 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return similar.select("src", "dst")
 
 
-def _with_leaders(members: DataFrame) -> DataFrame:
+def _with_leaders(members: DataFrame, percent: int) -> DataFrame:
     """One candidate pair for each component: with the leader of a list that it shares with another component."""
-    order = F.struct(F.xxhash64("id").alias("rank"), "id", "label", "minima")
+    order = F.struct((F.col("own") / F.col("size")).alias("rank"), "id", "label", "minima", "size", "own")
     lists = members.groupBy("key").agg(F.min(order).alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"))
     met = members.join(lists.where("low < high").select("key", "leader"), "key").where("label != leader.label")
-    return met.where(_agree("minima", "leader.minima")).groupBy("label").agg(
+    return met.where(_may_link("", "leader.", percent) & _agree("minima", "leader.minima")).groupBy("label").agg(
         F.min(F.struct("leader.rank", F.col("id").alias("src"), F.col("leader.id").alias("dst"))).alias("best")).select("best.src", "best.dst")
 
 
-def _with_rest(members: DataFrame) -> DataFrame:
+def _with_rest(members: DataFrame, percent: int) -> DataFrame:
     """All candidate pairs between a list's largest component and the rest, and within the rest."""
     main = members.groupBy("key", "label").count().groupBy("key").agg(
         F.max(F.struct("count", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     split = members.join(main.select("key", "main"), "key")
-    rest = split.where("label != main").select("key", F.col("id").alias("src"), F.col("label").alias("own"), F.col("minima").alias("a"))
-    met = rest.join(split, "key").where((F.col("own") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("src") < F.col("id"))))
-    return met.where(_agree("a", "minima")).select("src", F.col("id").alias("dst")).distinct()
+    rest = split.where("label != main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("id", "label", "minima", "size", "own")))
+    met = rest.join(split, "key").where((F.col("a_label") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a_id") < F.col("id"))))
+    return met.where(_may_link("a_", "", percent) & _agree("a_minima", "minima")).select(
+        F.col("a_id").alias("src"), F.col("id").alias("dst")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -143,9 +161,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     members = posted.select("id").distinct()
     sets = freeze(docs.join(members, "id").mapInArrow(_sets(shingle), f"id {kind}, members array<bigint>"), "shingles")
 
+    posted = freeze(posted.join(_measure(sets).distinct(), "id"), "postings")
+
     labels, links = members.select(F.col("id").alias("node"), F.col("id").alias("label")), None
     for candidates in [_with_leaders] * LEADER_ROUNDS + [_with_rest]:
-        found = _confirm(candidates(posted.join(labels.withColumnRenamed("node", "id"), "id")), sets, percent)
+        found = _confirm(candidates(posted.join(labels.withColumnRenamed("node", "id"), "id"), percent), sets, percent)
         links = freeze(found if links is None else links.unionByName(found), "links")
         labels = connected_components(members.select(F.col("id").alias("node")), links)
 
