@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from shopflow.sources.storage import freeze
 
-MAX_ROUNDS = 200
-
 
 def _freeze(df: DataFrame) -> DataFrame:
     return freeze(df, "graph")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst`` (undirected). Ids
@@ -36,7 +34,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     nodes = nodes.select("node").where(F.col("node").isNotNull()).distinct()
     labels = _freeze(nodes.join(start, "node", "left").select(
         "node", F.least(F.col("node"), F.coalesce(F.col("_nl"), F.col("node"))).alias("label")))
-    for _ in range(max_rounds):
+    unchanged = False
+    while not unchanged:
         l_dst = labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl"))
         best = e.join(l_dst, "dst").groupBy(F.col("src").alias("node")).agg(F.min("_nl").alias("_nl"))
         step = labels.join(best, "node", "left").select(
@@ -52,12 +51,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         # the convergence test scans the frozen round only: no join
         unchanged = jumped.where(F.col("label") != F.col("_old")).isEmpty()
         labels = jumped.drop("_old")
-        if unchanged:
-            break
     return labels
 
 
-def walk_parents(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def walk_parents(nodes: DataFrame) -> DataFrame:
     """Follow parent links upward from every node.
 
     ``nodes`` has ``id`` and ``parent`` (one row per id). Returns (id, chain, end) where
@@ -71,10 +68,8 @@ def walk_parents(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
                          F.lit(None).cast("string").alias("end"))
     state = state.withColumn("end", F.when(F.col("next").isNull(), F.lit("root")))
     state = _freeze(state)
-    for _ in range(max_rounds):
-        active = state.where(F.col("end").isNull())
-        if active.isEmpty():
-            break
+    # a walk ends at a root, a missing parent or a repeated node, so the loop ends as well
+    while not (active := state.where(F.col("end").isNull())).isEmpty():
         done = state.where(F.col("end").isNotNull())
         stepped = active.join(table, active["next"] == table["_id"], "left")
         end = (

@@ -59,11 +59,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def file_fingerprints(spark: SparkSession, path: str) -> list[str]:
-    """'path|size|modification time' of a file, or of every file directly in a folder."""
+    """'path|size|modification time' of a file, or of every file in a folder and the folders below it."""
     fs, p = _fs(spark, path)
-    status = fs.getFileStatus(p)
-    found = fs.listStatus(p) if status.isDirectory() else [status]
-    return sorted(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}" for s in found)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        s = files.next()
+        found.append(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}")
+    return sorted(found)
 
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:

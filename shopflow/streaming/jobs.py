@@ -24,9 +24,6 @@ from shopflow.plans.staging import STAGED_COLUMNS, add_staging_columns, unpack_f
 from shopflow.sources.feed import FEED_SCHEMA
 from shopflow.sources.storage import TableStore, glob_paths, is_folder, new_folder, path_exists, touch_file, write_parquet
 
-# Late order records can trail the newest event time by up to two years.
-ORDER_LATENESS = "800 days"
-
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving under ``path``.
@@ -45,8 +42,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
 
 def _row_hash(cols: list[str]):
     """A 256-bit digest of several columns, NULLs distinguished from any text."""
-    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in cols]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
 def staged_review_stream(feed: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
@@ -85,12 +81,10 @@ def start_dedup_orders(spark: SparkSession, source: str, output: str, checkpoint
 def hourly_order_revenue(orders: DataFrame) -> DataFrame:
     """Orders and exact revenue per hour of order time, each order id counted once.
 
-    The watermark only bounds the de-duplication state: re-sent copies are identical,
-    so an id can be forgotten once its event time falls two years behind the newest.
+    There is no watermark: a record counts however late it arrives, at the price of state
+    that holds every order id.
     """
-    events = orders.withColumn("_event", F.col("order_date").cast("timestamp")).withWatermark("_event", ORDER_LATENESS)
-    once = events.dropDuplicates(["order_id", "_event"])
-    return once.groupBy(F.date_trunc("hour", F.col("order_date")).cast("timestamp_ntz").alias("window_start")).agg(
+    return deduplicated_orders(orders).groupBy(F.date_trunc("hour", F.col("order_date")).cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("order_total").cast("decimal(20,2)").alias("revenue")
     )
 
@@ -161,8 +155,14 @@ class ReviewTableMerge:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # by default as many buckets as the session's shuffle partitions (sized for the data)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # the count belongs to the table: rows written under another one would not be found again
+        stored = glob_paths(spark, f"{self.root}/_buckets/*")
+        if stored:
+            self.buckets = int(stored[0].rsplit("/", 1)[1])
+        else:
+            # by default as many buckets as the session's shuffle partitions (sized for the data)
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            touch_file(spark, f"{self.root}/_buckets/{self.buckets}")
 
     def _bucket(self):
         return F.pmod(F.xxhash64("review_id"), F.lit(self.buckets)).cast("int")
