@@ -13,13 +13,15 @@
    connected need no comparison. First, each list of postings is compared with one leader,
    the class with the fewest shingles of its own, which is the most typical copy; each round
    merges components. What is then left outside a list's largest component is compared with
-   all others in the list, but for pairs whose own shingles alone rule a link out. A group of
-   copies so costs about its size, not its square, and no link is left out.
+   all others in the list, but for pairs that their own shingles or parity bits rule out. A
+   group of copies so costs about its size, not its square, and no link is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ from shopflow.sources.tables import read_table
 COORDINATES = 32
 MATCHES = 19
 LEADER_ROUNDS = 2
+#: parity bits of a set, and the 64-bit numbers that hold them
+PARITY_BITS = 1 << 10
+PARITY_LONGS = PARITY_BITS // 64
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -68,13 +73,28 @@ def _signatures(size: int):
     return run
 
 
+def _parities(texts: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` texts, whether an odd number of its shingles falls to each bit, as 64-bit numbers.
+
+    A shingle of both sets changes no bit between them, so two sets differ in at least as many
+    shingles as bits.
+    """
+    filled, counts = np.unique(texts * PARITY_BITS + (mix(hashes) % np.uint64(PARITY_BITS)).astype(np.int64), return_counts=True)
+    bits = np.zeros(n * PARITY_BITS, np.uint8)
+    bits[filled] = counts & 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, hashes = _shingles(split_words(*text_bytes(batch.column("text")), fold=True), size)
             offsets = np.searchsorted(texts, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))], ["id", "members"])
+                [batch.column("id"), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))), pa.ListArray.from_arrays(
+                    np.arange(0, batch.num_rows * PARITY_LONGS + 1, PARITY_LONGS, dtype=np.int32),
+                    pa.array(_parities(texts, hashes, batch.num_rows)))],
+                ["id", "members", "parity"])
     return run
 
 
@@ -95,18 +115,20 @@ def _agree(a: str, b: str) -> F.Column:
 
 
 def _may_link(a: str, b: str, percent: int) -> F.Column:
-    """Can two sets be similar enough, given their sizes and the shingles that no other candidate has?"""
+    """Can two sets be similar enough, given their sizes, the shingles that no other candidate has, and parity bits?"""
     def fits(size: str, own: str, other: str) -> F.Column:
         return 100 * (F.col(size) - F.col(own)) >= percent * (F.col(other) + F.col(own))
 
-    return fits(f"{a}size", f"{a}own", f"{b}size") & fits(f"{b}size", f"{b}own", f"{a}size")
+    differ = reduce(add, (F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i])) for i in range(PARITY_LONGS)))
+    close = (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
+    return fits(f"{a}size", f"{a}own", f"{b}size") & fits(f"{b}size", f"{b}own", f"{a}size") & close
 
 
 def _measure(sets: DataFrame) -> DataFrame:
-    """(id, size, own) of each set; ``own`` counts the shingles found in no other set."""
+    """(id, size, parity, own) of each set; ``own`` counts the shingles found in no other set."""
     single = sets.select("id", F.explode("members").alias("shingle")).groupBy("shingle").agg(
         F.count(F.lit(1)).alias("sets"), F.min("id").alias("id")).where("sets = 1")
-    return sets.select("id", F.size("members").alias("size")).join(
+    return sets.select("id", F.size("members").alias("size"), "parity").join(
         single.groupBy("id").agg(F.count(F.lit(1)).alias("own")), "id", "left").fillna(0, ["own"])
 
 
@@ -121,7 +143,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _with_leaders(members: DataFrame, percent: int) -> DataFrame:
     """One candidate pair for each component: with the leader of a list that it shares with another component."""
-    order = F.struct((F.col("own") / F.col("size")).alias("rank"), "id", "label", "minima", "size", "own")
+    order = F.struct((F.col("own") / F.col("size")).alias("rank"), "id", "label", "minima", "size", "own", "parity")
     lists = members.groupBy("key").agg(F.min(order).alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"))
     met = members.join(lists.where("low < high").select("key", "leader"), "key").where("label != leader.label")
     return met.where(_may_link("", "leader.", percent) & _agree("minima", "leader.minima")).groupBy("label").agg(
@@ -133,7 +155,7 @@ def _with_rest(members: DataFrame, percent: int) -> DataFrame:
     main = members.groupBy("key", "label").count().groupBy("key").agg(
         F.max(F.struct("count", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     split = members.join(main.select("key", "main"), "key")
-    rest = split.where("label != main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("id", "label", "minima", "size", "own")))
+    rest = split.where("label != main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("id", "label", "minima", "size", "own", "parity")))
     met = rest.join(split, "key").where((F.col("a_label") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a_id") < F.col("id"))))
     return met.where(_may_link("a_", "", percent) & _agree("a_minima", "minima")).select(
         F.col("a_id").alias("src"), F.col("id").alias("dst")).distinct()
@@ -159,7 +181,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     classes = known.groupBy("print", "n_shingles").agg(F.min("id").alias("id"), F.any_value("minima").alias("minima"))
     posted = freeze(_post(classes), "postings")
     members = posted.select("id").distinct()
-    sets = freeze(docs.join(members, "id").mapInArrow(_sets(shingle), f"id {kind}, members array<bigint>"), "shingles")
+    sets = freeze(docs.join(members, "id").mapInArrow(_sets(shingle), f"id {kind}, members array<bigint>, parity array<bigint>"), "shingles")
 
     posted = freeze(posted.join(_measure(sets).distinct(), "id"), "postings")
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from shopflow.llm.near_duplicates import group_near_duplicates
+import numpy as np
+
+from shopflow.llm.near_duplicates import _parities, group_near_duplicates
 
 
 def brute_force(texts, size, percent):
@@ -49,3 +51,15 @@ def test_empty_table_and_missing_ids(frame):
     assert group_near_duplicates(frame({})).collect() == []
     found = group_near_duplicates(frame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")])).collect()
     assert all(r.kept for r in found) and len(found) == 3
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for shared, own in ((0, 0), (3, 1), (200, 20), (5000, 3000)):
+        a, b, both = (rng.integers(0, 1 << 63, n).astype(np.uint64) for n in (own, own // 2, shared))
+        hashes = np.concatenate([both, a, both, b])
+        texts = np.repeat([0, 1], [shared + own, shared + own // 2])
+        first, second = np.split(_parities(texts, hashes, 2), 2)
+        differ = sum(int(x).bit_count() for x in (first ^ second).view(np.uint64))
+        assert differ <= own + own // 2
+        assert own > 100 or differ >= 0.9 * (own + own // 2)
