@@ -1,9 +1,10 @@
 """Deduplicating text under the shop's comparison rules.
 
 A group of values equal under a rule is represented by its smallest original value in
-binary order, so the result is deterministic and returns plain strings. Grouping is on
-an explicit key column, so Spark plans a hash aggregate with a partial (map-side) step:
-a hot value costs one row per task in the shuffle.
+binary order, so the result is deterministic and returns plain strings. The smallest text
+of a group needs a sort, so equal values are first reduced to one by a hash aggregate with
+a partial (map-side) step: a hot value costs one row per task in the shuffle, and only
+distinct values are sorted.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ def distinct_folded(df: DataFrame, col: str, out: str | None = None, key=fold_ke
     out = out or col
     return (
         df.where(F.col(col).isNotNull())
+        .select(col)
+        .distinct()
         .groupBy(key(col).alias("_fold"))
         .agg(F.min(col).alias(out))
         .select(out)

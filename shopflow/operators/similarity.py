@@ -1,6 +1,7 @@
 """Near-duplicate text detection: word shingles, MinHash signatures and LSH banding.
 
-Everything runs as built-in expressions: shingles are array transformations, MinHash
+Everything runs as built-in expressions: shingles are array transformations, kept as 64-bit
+hashes so that sets are smaller than their texts, MinHash
 signatures one grouped aggregation, bands exploded rows; candidates come from a
 self-join on (band, bucket), and each candidate pair is verified with the exact Jaccard
 index of the two shingle sets. Texts with identical shingle sets are collapsed before
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.sources.storage import freeze
@@ -38,20 +39,20 @@ def word_shingles(words_col: str, size: int):
     return F.array_distinct(grams)
 
 
-def shingle_hashes(shingles_col: str):
-    """31-bit hashes of the shingles, the input of ``minhash_signatures``."""
-    return F.transform(F.col(shingles_col), lambda s: F.xxhash64(s).bitwiseAND(F.lit(PRIME)))
+def shingle_hashes(shingles: Column) -> Column:
+    """64-bit hashes of a list of shingles, the input of ``similar_pairs``."""
+    return F.transform(shingles, lambda s: F.xxhash64(s))
 
 
 def minhash_signatures(sets: DataFrame, key: str, hashes_col: str, n_hashes: int, seed: int) -> DataFrame:
-    """(key, _sig): ``n_hashes`` MinHash values per set, from the family (a*x + b) mod p.
+    """(key, _sig): ``n_hashes`` MinHash values per set of 64-bit hashes, from the family (a*x + b) mod p.
 
     Shingle hashes are exploded and each hash function is one ``min`` aggregate, so the
     work is a single hash aggregation with a partial step before the shuffle.
     """
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, PRIME), rng.randrange(0, PRIME)) for _ in range(n_hashes)]
-    x = F.col("_x")
+    x = F.col("_x").bitwiseAND(F.lit(PRIME))
     exploded = sets.select(key, F.explode(hashes_col).alias("_x"))
     mins = [F.min((x * F.lit(a) + F.lit(b)) % F.lit(PRIME)).alias(f"_m{i}") for i, (a, b) in enumerate(coeffs)]
     return exploded.groupBy(key).agg(*mins).select(key, F.array(*[F.col(f"_m{i}") for i in range(n_hashes)]).alias("_sig"))
@@ -61,15 +62,16 @@ def similar_pairs(docs: DataFrame, id_col: str, shingles_col: str, threshold: fl
                   seed: int = 7) -> DataFrame:
     """Pairs (a, b), a < b, with exact Jaccard similarity >= threshold, found through LSH.
 
-    A pair with similarity s becomes a candidate with probability 1 - (1 - s**rows)**bands.
+    ``shingles_col`` holds sets of 64-bit hashes and ``id_col`` is unique. A pair with
+    similarity s becomes a candidate with probability 1 - (1 - s**rows)**bands.
     """
     # shingle sets are read several times below: materialize them once
     groups = freeze(docs.select(
         F.col(id_col), F.col(shingles_col),
-        F.sha2(F.array_join(F.array_sort(F.col(shingles_col)), "\u0001"), 256).alias("_set"),
+        F.sha2(F.array_sort(F.col(shingles_col)).cast("string"), 256).alias("_set"),
     ), "shingles")
-    reps = freeze(groups.groupBy("_set").agg(F.first(shingles_col).alias("_sh")), "shingle_sets")
-    signed = minhash_signatures(reps.select("_set", shingle_hashes("_sh").alias("_h")), "_set", "_h", bands * rows, seed)
+    reps = freeze(groups.groupBy("_set").agg(F.any_value(shingles_col).alias("_sh")), "shingle_sets")
+    signed = minhash_signatures(reps, "_set", "_sh", bands * rows, seed)
     banded = signed.select(
         "_set",
         F.posexplode(F.array(*[
@@ -93,10 +95,7 @@ def similar_pairs(docs: DataFrame, id_col: str, shingles_col: str, threshold: fl
     ma = members.select(F.col("_set").alias("_sa"), F.col("_id").alias("_a"))
     mb = members.select(F.col("_set").alias("_sb"), F.col("_id").alias("_b"))
     across = scored.join(ma, "_sa").join(mb, "_sb").select("_a", "_b", "similarity")
-    within = ma.join(mb, ma["_sa"] == mb["_sb"]).where(F.col("_a") != F.col("_b")).select(
+    within = ma.join(mb, ma["_sa"] == mb["_sb"]).where(F.col("_a") < F.col("_b")).select(
         "_a", "_b", F.lit(1.0).alias("similarity")
     )
-    pairs = across.unionByName(within)
-    return pairs.select(
-        F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"), "similarity"
-    ).where(F.col("a") != F.col("b")).distinct()
+    return across.unionByName(within).select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"), "similarity")

@@ -66,10 +66,10 @@ def price_outliers(items: DataFrame, products: DataFrame, factor: int = OUTLIER_
     """Items priced above ``factor`` times the lower median price of their category.
 
     The exact lower median (position ceil(n/2)) comes from the skew-safe per-group
-    numbering, so one large category is spread over many tasks.
+    numbering, so one large category, or one common price, is spread over many tasks.
     """
     priced = _priced_items(items, products).select("product_item_id", "category_id", "unit_price")
-    numbered = number_within_groups(priced, ["category_id"], ["unit_price"], "_pos")
+    numbered = number_within_groups(priced, ["category_id"], ["unit_price", "product_item_id"], "_pos")
     sizes = priced.groupBy("category_id").agg(F.count(F.lit(1)).alias("_n"))
     medians = (
         numbered.join(sizes, "category_id")

@@ -8,8 +8,18 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    IDF,
+    ElementwiseProduct,
+    HashingTF,
+    IndexToString,
+    Normalizer,
+    RegexTokenizer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +29,8 @@ from shopflow.sources.tables import read_table
 
 HOLDOUT_MODULUS = 5
 TEXT_FEATURES = 1 << 14
+DESCRIPTION_WEIGHT = 0.3
+PENALTY = 0.001
 RECOMMENDATIONS = 10
 
 
@@ -35,22 +47,36 @@ def labeled_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def _word_weights(text: str, out: str) -> list:
+    """Stages from a text column to its words' TF-IDF weights, scaled to length 1."""
+    return [
+        RegexTokenizer(inputCol=text, outputCol=f"{out}_list", pattern=r"\W+", toLowercase=True),
+        HashingTF(inputCol=f"{out}_list", outputCol=f"{out}_tf", numFeatures=TEXT_FEATURES),
+        IDF(inputCol=f"{out}_tf", outputCol=f"{out}_idf"),
+        Normalizer(inputCol=f"{out}_idf", outputCol=out),
+    ]
+
+
 def category_classifier(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Train on labeled products (product_id % 5 != 0) and predict every product's department.
 
-    Features are hashed TF-IDF weights of the product-name words; descriptions are
-    mostly generic review prose and lowered held-out accuracy when added. The model is
+    Features are hashed TF-IDF weights of the words of name and description, each scaled
+    to length 1; descriptions are mostly generic prose and count ``DESCRIPTION_WEIGHT``
+    times as much as names. The model is
     multinomial logistic regression (each iteration is one distributed pass over the
     training products). ``confidence`` is the probability of the predicted department.
     """
     data = labeled_products(products, categories)
     train = data.where(F.col("department").isNotNull() & (F.col("product_id") % HOLDOUT_MODULUS != 0))
     indexer = StringIndexer(inputCol="department", outputCol="label").fit(train)
+    weights = Vectors.dense([DESCRIPTION_WEIGHT] * TEXT_FEATURES)
     stages = [
-        RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"\W+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.1),
+        *_word_weights("product_name", "name_words"),
+        *_word_weights("about_product", "description_words"),
+        ElementwiseProduct(inputCol="description_words", outputCol="weighted_words", scalingVec=weights),
+        VectorAssembler(inputCols=["name_words", "weighted_words"], outputCol="features"),
+        # standardized features would undo the weights
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=PENALTY, standardization=False),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
     scored = model.transform(data)

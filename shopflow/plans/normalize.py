@@ -86,10 +86,12 @@ def build_products(staged: DataFrame, categories: DataFrame) -> DataFrame:
 
     Text is grouped ignoring case and trailing spaces; the group's smallest row supplies
     the values. Keys follow the uncut values, then the text is cut to stored lengths.
-    ``source_product_id`` keeps the feed's product id for lookups by id.
+    ``source_product_id`` keeps the feed's product id for lookups by id. Reviews of one
+    product repeat its attributes, so equal rows are reduced to one before anything else.
     """
     cats = categories.select(fold_key("category_name").alias("_ck"), F.col("category_id").alias("_cid"))
-    rows = staged.join(cats, fold_key(staged["category"]) == cats["_ck"], "left")
+    listed = staged.select(*PRODUCT_GROUP_COLUMNS, "category").distinct()
+    rows = listed.join(cats, fold_key(listed["category"]) == cats["_ck"], "left")
     text = {"product_id", "product_name", "about_product", "img_link", "product_link"}
     keys = [fold_key(c).alias("_k_" + c) if c in text else F.col(c).alias("_k_" + c) for c in PRODUCT_GROUP_COLUMNS]
     grouped = rows.groupBy(*keys, F.col("_cid").alias("category_id")).agg(smallest_row(PRODUCT_GROUP_COLUMNS).alias("_rep"))
@@ -125,10 +127,11 @@ def build_product_items(staged: DataFrame, products: DataFrame, match: str = "na
 
     The SKU is ``<source product id>-<n>``, n numbering the pairs of one source id by
     ascending price (NULLs first), then product key. Numbering uses the skew-safe
-    per-group counter, so a bestseller's rows do not all land in one task.
+    per-group counter, so a bestseller's rows do not all land in one task; the review id
+    comes last in its order, as rows that tie cannot be split.
     """
-    pairs = _match_products(staged.select("product_id", "product_name", "actual_price"), products, match)
-    numbered = number_within_groups(pairs, ["product_id"], ["actual_price", "_pkey"], "_n")
+    pairs = _match_products(staged.select("product_id", "product_name", "actual_price", "review_id"), products, match)
+    numbered = number_within_groups(pairs, ["product_id"], ["actual_price", "_pkey", "review_id"], "_n")
     items = numbered.select(
         F.col("_pkey").alias("product_id"),
         F.concat(F.col("product_id"), F.lit("-"), F.col("_n").cast("string")).alias("sku"),

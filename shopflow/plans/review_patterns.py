@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.graph import connected_components
-from shopflow.operators.similarity import similar_pairs, word_shingles, words_of
-from shopflow.operators.sketches import frequent_items
+from shopflow.operators.similarity import shingle_hashes, similar_pairs, word_shingles, words_of
+from shopflow.sources.storage import freeze
 from shopflow.sources.tables import read_table
 
 # Heavy reviewers: every reviewer with at least REPORT_SHARE of all rows is reported,
@@ -15,6 +15,8 @@ from shopflow.sources.tables import read_table
 REPORT_SHARE = 0.002
 MIN_SHARE = 0.0015
 MAX_ERROR_SHARE = 0.0005
+#: counters of the sketch: its error is at most 3.5 rows in as many, well within the shares above
+COUNTERS = 1 << 15
 
 MIN_WORDS = 30
 SHINGLE_WORDS = 5
@@ -26,16 +28,15 @@ LSH_ROWS = 5
 def approx_heavy_reviewers(staged: DataFrame) -> DataFrame:
     """Reviewers holding a large share of all staged rows, with sketch counts.
 
-    Misra-Gries with k counters per partition undercounts by at most N/(k+1). Choosing
-    N/(k+1) <= half the gap between the two shares and reporting estimates at or above
-    the midpoint meets both bounds exactly.
+    Reporting estimates at or above the midpoint of the two shares meets both bounds, as the
+    sketch errs by less than half the gap between them. One mergeable sketch per task is all
+    that is shuffled.
     """
-    gap = (REPORT_SHARE - MIN_SHARE) / 2
-    k = int(1 / min(gap, MAX_ERROR_SHARE)) + 1
-    counts = frequent_items(staged.select("user_id"), "user_id", k)
-    n = staged.count()
-    cut = (REPORT_SHARE - gap) * n
-    return counts.where(F.col("est") >= F.lit(cut)).select("user_id", F.col("est").cast("bigint").alias("est_rows"))
+    most = int(1 / MIN_SHARE) + 1
+    sketch = staged.agg(
+        F.expr(f"approx_top_k(user_id, {most}, {COUNTERS})").alias("top"), F.count(F.lit(1)).alias("n"))
+    counts = sketch.select("n", F.inline("top").alias("user_id", "est_rows"))
+    return counts.where(F.col("est_rows") >= (REPORT_SHARE + MIN_SHARE) / 2 * F.col("n")).select("user_id", "est_rows")
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def near_duplicate_reviews(staged: DataFrame) -> DataFrame:
     """Pairs of different reviews whose long texts have Jaccard similarity >= 0.7 (5-word shingles)."""
     words = latest_versions(staged).select("review_id", words_of("review_content").alias("_words"))
     long_texts = words.where(F.size("_words") >= MIN_WORDS)
-    docs = long_texts.select("review_id", word_shingles("_words", SHINGLE_WORDS).alias("shingles"))
+    docs = long_texts.select("review_id", shingle_hashes(word_shingles("_words", SHINGLE_WORDS)).alias("shingles"))
     pairs = similar_pairs(docs, "review_id", "shingles", SIMILARITY, LSH_BANDS, LSH_ROWS)
     return pairs.select(F.col("a").alias("review_id_a"), F.col("b").alias("review_id_b"), "similarity")
 
@@ -64,6 +65,7 @@ def co_review_components(staged: DataFrame) -> DataFrame:
     pairs = staged.select("product_id", "user_id").where(
         F.col("product_id").isNotNull() & F.col("user_id").isNotNull()
     ).distinct()
+    pairs = freeze(pairs, "reviewer_products")
     hubs = pairs.groupBy("user_id").agg(F.min("product_id").alias("_hub"), F.count(F.lit(1)).alias("_n"))
     star = pairs.join(hubs.where(F.col("_n") > 1), "user_id").select(
         F.col("product_id").alias("src"), F.col("_hub").alias("dst")

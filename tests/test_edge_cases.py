@@ -276,3 +276,21 @@ def test_upserts_are_idempotent(spark, sf001):
     once = sorted(tuple(r) for r in cats.collect())
     again = normalize.upsert_categories(spark.createDataFrame(once, cats.schema), staged, CTX)
     assert sorted(tuple(r) for r in again.collect()) == once
+
+
+def test_rows_that_share_their_ids_draw_independently(spark):
+    rows = spark.range(60).select(
+        *[F.lit("1").alias(c) for c in staging.STAGED_KEY_COLUMNS if c != "review_title"],
+        F.concat(F.lit("title "), F.col("id").cast("string")).alias("review_title"))
+    staged = staging.add_staging_columns(rows, CTX)
+    drawn = staged.agg(F.countDistinct("created_at"), F.countDistinct("is_verified_purchase")).first()
+    assert drawn[0] > 40 and drawn[1] == 2
+
+
+def test_cart_values_by_hand(spark):
+    lines = spark.createDataFrame([(1, 7, 2), (1, 8, 1), (2, 7, 3), (2, 9, 5), (3, 9, 1)], "cart_id bigint, product_item_id bigint, quantity int")
+    items = spark.createDataFrame([(7, "1.50"), (8, "4.00"), (9, None), (10, "99.00")], "product_item_id bigint, price string").select(
+        "product_item_id", F.col("price").cast("decimal(10,2)").alias("unit_price"))
+    for sold in (None, [7, 8, 9]):
+        found = {r.cart_id: (r.n_items, r.n_units, str(r.cart_value), r.n_unpriced) for r in activity.cart_values(lines, items, sold).collect()}
+        assert found == {1: (2, 3, "7.00", 0), 2: (2, 8, "4.50", 1), 3: (1, 1, "0.00", 1)}
