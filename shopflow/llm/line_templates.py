@@ -2,13 +2,14 @@
 
 A line's template is found by walking a tree of fixed depth: its number of words, then its
 leading words, with every field that holds a digit generalised; whatever follows is free to
-vary. Templates that turn up again and again in unrelated surroundings are boilerplate, and
+vary. Templates that turn up again and again in unrelated documents are boilerplate, and
 their lines are dropped from all documents.
 
-Surroundings are the templates of the lines before and after. Copies of one document repeat
-all its lines too, but in the same surroundings, so copied prose stays whole here and is
-left to document deduplication. No Python runs in tasks; what is shuffled is a few numbers
-for each line, and the documents once.
+Copies of one document repeat all its lines too, often with a few words changed. So that
+copied prose stays whole here and is left to document deduplication, each of n copies counts
+for 1/n. A text has n copies if n texts hold each of 57 % of its runs of four words, judged
+by the runs with the smallest hashes, without case and punctuation. No Python runs in tasks; what is shuffled is a
+few numbers for each line and document, and the documents once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.expressions import let, words
+from shopflow.llm.expressions import behind, let, pair_hashes, words
 from shopflow.sources.storage import freeze
 from shopflow.sources.tables import read_table
 
@@ -24,27 +25,48 @@ from shopflow.sources.tables import read_table
 DEPTH = 6
 #: shorter lines are never boilerplate
 LEAST_WORDS = 4
-#: different surroundings that make a template boilerplate; they must also be half of its lines
+#: unrelated documents that make a template boilerplate
 LEAST_PLACES = 10
+#: runs of words that represent a text, and the share of them that copies have in common
+SAMPLE = 32
+COMMON = 0.57
+
+
+def generalise(text: Column) -> Column:
+    """``text`` with 0 in place of every field that holds a digit."""
+    return F.regexp_replace(text, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "0")
 
 
 def template(line: Column) -> Column:
-    """Hash of a line's path through the tree; null for a line that is too short."""
-    general = F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "0")
-    return let(words(general), lambda w: F.when(
+    """Hash of a generalised line's path through the tree; null for a line that is too short."""
+    return let(words(line), lambda w: F.when(
         F.size(w) >= LEAST_WORDS, F.xxhash64(F.size(w), F.slice(w, 1, DEPTH))))
 
 
+def sample_runs(text: Column) -> Column:
+    """The smallest hashes of runs of four words; copies have most of them in common."""
+    two = let(words(F.translate(F.lower(text), ".,;:!?", "")), lambda w: pair_hashes(w, behind(w, 1)))
+    runs = let(two, lambda two: pair_hashes(two, behind(two, 2)))
+    return F.array_distinct(F.slice(F.sort_array(runs), 1, SAMPLE))
+
+
+def count_copies(texts: DataFrame) -> DataFrame:
+    """(print, copies): how many different texts hold each of most of a text's ``runs``; null or no row if it has no copy."""
+    runs = texts.select("print", F.size("runs").alias("size"), F.explode("runs").alias("run")).distinct()
+    shared = runs.groupBy("run").count().where("count > 1")
+    return runs.join(shared, "run").groupBy("print", "size").agg(F.sort_array(F.collect_list("count"), asc=False).alias("counts")).select(
+        "print", F.get("counts", F.ceil(F.col("size") * COMMON).cast("int") - 1).alias("copies"))
+
+
 def find_boilerplate(docs: DataFrame, text_col: str = "text", least_places: int = LEAST_PLACES) -> DataFrame:
     """(print, lines): for each text, by its hash, the positions of its boilerplate lines."""
-    templates = F.transform(F.split(F.col(text_col), "\n"), template)
-    places = let(templates, lambda all_: F.filter(F.transform(all_, lambda t, i: F.struct(
-        t.alias("template"), F.xxhash64(F.get(all_, i - 1), F.get(all_, i + 1)).alias("place"), i.alias("line"))),
-        lambda s: s["template"].isNotNull()))
-    lines = freeze(docs.select(F.xxhash64(text_col).alias("print"), F.explode(places).alias("at")).select("print", "at.*"), "lines")
-    common = lines.groupBy("template", "place").count().groupBy("template").agg(
-        F.count(F.lit(1)).alias("places"), F.sum("count").alias("lines")).where(
-        (F.col("places") >= least_places) & (2 * F.col("places") >= F.col("lines")))
+    parts = let(generalise(F.col(text_col)), lambda text: F.struct(
+        F.transform(F.split(text, "\n"), template).alias("templates"), sample_runs(text).alias("runs")))
+    texts = freeze(docs.select(F.xxhash64(text_col).alias("print"), parts.alias("parts")).select("print", "parts.*"), "lines")
+
+    lines = texts.select("print", F.posexplode("templates").alias("line", "template")).where("template is not null")
+    common = lines.select("print", "template").distinct().join(count_copies(texts), "print", "left").groupBy("template").agg(
+        F.sum(1 / F.coalesce("copies", F.lit(1))).alias("places")).where(F.round("places", 6) >= least_places)
     return lines.join(common.select("template"), "template").groupBy("print").agg(F.collect_set("line").alias("lines"))
 
 

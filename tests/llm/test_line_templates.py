@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from shopflow.llm.line_templates import drop_boilerplate
 
 
@@ -22,3 +24,27 @@ def test_empty_table_and_repeated_rows(frame):
     assert drop_boilerplate(frame({})).collect() == []
     rows = drop_boilerplate(frame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d")])).collect()
     assert [r.text for r in rows] == ["a b c d"] * 3
+
+
+def prose(rng, n):
+    return " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
+
+
+def test_fixed_blocks_go_whatever_stands_around_them_and_in_copies(frame):
+    rng = random.Random(3)
+    block = "Read more on our pages\nSubscribe to our weekly letter\nContact the editors by mail"
+    own = {i: (prose(rng, 20), prose(rng, 20)) for i in range(30)}
+    own |= {100 + i: own[0] for i in range(200)}
+    rows = drop_boilerplate(frame({i: f"{a}\n\n{block}\n\n{b}" for i, (a, b) in own.items()})).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: f"{a}\n\n\n{b}" for i, (a, b) in own.items()}
+
+
+def test_near_copies_keep_their_prose(frame):
+    rng = random.Random(4)
+    lines, texts = [prose(rng, 30).split() for _ in range(4)], {}
+    for i in range(300):
+        copy = [list(line) for line in lines]
+        for _ in range(2):
+            rng.choice(copy)[rng.randrange(6)] = prose(rng, 1)
+        texts[i] = "\n".join(map(" ".join, copy))
+    assert {r.doc_id: r.text for r in drop_boilerplate(frame(texts)).collect()} == texts
