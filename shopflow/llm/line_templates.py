@@ -2,7 +2,7 @@
 
 A line's template is found by walking a tree of fixed depth: its number of words, then its
 leading words, with every field that holds a digit generalised; whatever follows is free to
-vary. Templates that turn up again and again in unrelated documents are boilerplate, and
+vary. A short line is its own path. Templates that turn up again and again in unrelated documents are boilerplate, and
 their lines are dropped from all documents.
 
 Copies of one document repeat all its lines too, often with a few words changed. So that
@@ -23,8 +23,6 @@ from shopflow.sources.tables import read_table
 
 #: leading words that a template fixes
 DEPTH = 6
-#: shorter lines are never boilerplate
-LEAST_WORDS = 4
 #: unrelated documents that make a template boilerplate
 LEAST_PLACES = 10
 #: runs of words that represent a text, and the share of them that copies have in common
@@ -38,9 +36,9 @@ def generalise(text: Column) -> Column:
 
 
 def template(line: Column) -> Column:
-    """Hash of a generalised line's path through the tree; null for a line that is too short."""
+    """Hash of a generalised line's path through the tree; null for a line without words."""
     return let(words(line), lambda w: F.when(
-        F.size(w) >= LEAST_WORDS, F.xxhash64(F.size(w), F.slice(w, 1, DEPTH))))
+        F.size(w) > 0, F.xxhash64(F.size(w), F.slice(w, 1, DEPTH))))
 
 
 def sample_runs(text: Column) -> Column:

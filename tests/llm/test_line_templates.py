@@ -17,7 +17,8 @@ def test_only_recurring_templates_are_dropped(frame):
     cut = drop_boilerplate(docs)
     assert cut.columns == docs.columns
     rows = {r.doc_id: r.text for r in cut.collect()}
-    assert rows == texts | {i: "\n".join(lines) for i, lines in own.items()}
+    kept = texts | {i: "\n".join(lines) for i, lines in own.items()}
+    assert rows == {i: text and text.removesuffix("\nThe end.") for i, text in kept.items()}
 
 
 def test_empty_table_and_repeated_rows(frame):
