@@ -3,8 +3,8 @@
 1. Each document's set of word shingles becomes a signature of ``COORDINATES`` minima.
    Documents with equal sets are one class from here on.
 2. *Posting.* A class is posted under its coordinate-value pairs. Two sets as similar as
-   asked agree in ``MATCHES`` coordinates or more (all but about 2 in 100,000 such pairs),
-   so each class skips its ``MATCHES - 1`` most frequent values and is posted under the
+   asked agree in ``least_matches`` coordinates or more (all but ``MISSED`` of such pairs at most),
+   so each class skips its ``least_matches - 1`` most frequent values and is posted under the
    rest only: two classes that agree often enough still meet. Values that no other class
    has are never posted.
 3. *Counting.* Classes that meet count their equal coordinates, and candidates that pass
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import comb
 from operator import add
 
 import numpy as np
@@ -34,7 +35,8 @@ from shopflow.sources.storage import freeze
 from shopflow.sources.tables import read_table
 
 COORDINATES = 32
-MATCHES = 19
+#: share of the pairs just as similar as asked that may go unseen
+MISSED = 2e-6
 LEADER_ROUNDS = 2
 #: parity bits of a set, and the 64-bit numbers that hold them
 PARITY_BITS = 1 << 10
@@ -98,20 +100,28 @@ def _sets(size: int):
     return run
 
 
-def _post(classes: DataFrame) -> DataFrame:
+def least_matches(percent: int) -> int:
+    """In how many coordinates two sets ``percent`` % alike agree at least, but for ``MISSED`` of such pairs."""
+    p, below, n = percent / 100, 0.0, 0
+    while n < COORDINATES and (below := below + comb(COORDINATES, n) * p**n * (1 - p)**(COORDINATES - n)) <= MISSED:
+        n += 1
+    return n
+
+
+def _post(classes: DataFrame, matches: int) -> DataFrame:
     """(key, id, minima): each class under the rarer ones of its shared coordinate-value pairs."""
     values = classes.select("id", F.posexplode("minima").alias("at", "value")).select(
         "id", (F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("value")).alias("key"))
     shared = values.groupBy("key").count().where("count > 1")
     ranked = values.join(shared, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"))
-    prefix = ranked.where(F.size("keys") >= MATCHES).select(
-        "id", F.explode(F.slice("keys", F.lit(1), F.size("keys") - (MATCHES - 1))["key"]).alias("key"))
+    prefix = ranked.where(F.size("keys") >= matches).select(
+        "id", F.explode(F.slice("keys", F.lit(1), F.size("keys") - (matches - 1))["key"]).alias("key"))
     return prefix.join(classes.select("id", "minima"), "id")
 
 
-def _agree(a: str, b: str) -> F.Column:
+def _agree(a: str, b: str, percent: int) -> F.Column:
     """Do two signatures agree in enough coordinates?"""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= MATCHES
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= least_matches(percent)
 
 
 def _may_link(a: str, b: str, percent: int) -> F.Column:
@@ -146,7 +156,7 @@ def _with_leaders(members: DataFrame, percent: int) -> DataFrame:
     order = F.struct((F.col("own") / F.col("size")).alias("rank"), "id", "label", "minima", "size", "own", "parity")
     lists = members.groupBy("key").agg(F.min(order).alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"))
     met = members.join(lists.where("low < high").select("key", "leader"), "key").where("label != leader.label")
-    return met.where(_may_link("", "leader.", percent) & _agree("minima", "leader.minima")).groupBy("label").agg(
+    return met.where(_may_link("", "leader.", percent) & _agree("minima", "leader.minima", percent)).groupBy("label").agg(
         F.min(F.struct("leader.rank", F.col("id").alias("src"), F.col("leader.id").alias("dst"))).alias("best")).select("best.src", "best.dst")
 
 
@@ -157,7 +167,7 @@ def _with_rest(members: DataFrame, percent: int) -> DataFrame:
     split = members.join(main.select("key", "main"), "key")
     rest = split.where("label != main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("id", "label", "minima", "size", "own", "parity")))
     met = rest.join(split, "key").where((F.col("a_label") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a_id") < F.col("id"))))
-    return met.where(_may_link("a_", "", percent) & _agree("a_minima", "minima")).select(
+    return met.where(_may_link("a_", "", percent) & _agree("a_minima", "minima", percent)).select(
         F.col("a_id").alias("src"), F.col("id").alias("dst")).distinct()
 
 
@@ -179,7 +189,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     signed = freeze(docs.mapInArrow(_signatures(shingle), f"id {kind}, n_shingles bigint, print bigint, minima array<int>"), "signatures")
     known = signed.where("n_shingles > 0 and id is not null")
     classes = known.groupBy("print", "n_shingles").agg(F.min("id").alias("id"), F.any_value("minima").alias("minima"))
-    posted = freeze(_post(classes), "postings")
+    posted = freeze(_post(classes, least_matches(percent)), "postings")
     members = posted.select("id").distinct()
     sets = freeze(docs.join(members, "id").mapInArrow(_sets(shingle), f"id {kind}, members array<bigint>, parity array<bigint>"), "shingles")
 

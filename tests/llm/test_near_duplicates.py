@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from math import comb
 
 import numpy as np
 
-from shopflow.llm.near_duplicates import _parities, group_near_duplicates
+from shopflow.llm.near_duplicates import COORDINATES, _parities, group_near_duplicates, least_matches
 
 
 def brute_force(texts, size, percent):
@@ -63,3 +64,9 @@ def test_parity_bits_never_exceed_the_difference():
         differ = sum(int(x).bit_count() for x in (first ^ second).view(np.uint64))
         assert differ <= own + own // 2
         assert own > 100 or differ >= 0.9 * (own + own // 2)
+
+
+def test_pairs_at_the_threshold_are_hardly_ever_missed():
+    for percent in (80, 85, 90, 95):
+        missed = sum(comb(COORDINATES, n) * percent**n * (100 - percent)**(COORDINATES - n) for n in range(least_matches(percent)))
+        assert missed <= 2e-6 * 100**COORDINATES
