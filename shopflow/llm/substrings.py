@@ -102,7 +102,7 @@ def _stretches(words: Words, at: np.ndarray, length: int) -> tuple[np.ndarray, n
     anchors, seeds = _anchors(words, at, length)
     new = np.diff(anchors, prepend=-1) != 0
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
+    last = np.append(first[1:], len(at))[:len(first)] - 1
     return np.cumsum(new) - 1, seeds[anchors[first]], words.text_of[at[first]], run_hashes(words.hashes, at[first], at[last] + length)
 
 

@@ -60,3 +60,8 @@ def test_empty_table_and_missing_ids(frame):
     text = " ".join(map(str, range(30)))
     rows = remove_repeats(frame([(None, text), (None, text), (4, text), (4, text)])).collect()
     assert [r.n_removed for r in rows] == [0, 0, 0, 0]
+
+
+def test_only_texts_shorter_than_a_passage(frame):
+    texts = {1: "a b c", 2: "", 3: None, 4: "a b c"}
+    assert result(remove_repeats(frame(texts))) == brute_force(texts, 20)
