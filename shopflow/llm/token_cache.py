@@ -35,8 +35,6 @@ class TokenCache:
         self.starts, self.sizes, self.ids = (np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32))
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.hashes) and len(self.hashes) + len(hashes) > self.most:
-            self._clear()
         ids, sizes = self.encode_words(words)
         at = np.searchsorted(self.hashes, hashes)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
@@ -49,13 +47,16 @@ class TokenCache:
         data, offsets = text_bytes(texts)
         words = split_words(data, offsets)
         distinct, example, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        for _ in range(2):  # twice, if learning new words made the cache forget old ones
-            at = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
-            new = np.flatnonzero(self.hashes[at] != distinct) if len(self.hashes) else np.arange(len(distinct))
-            if len(new):
-                raw = data.tobytes()
-                self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(
-                    words.starts[example[new]].tolist(), words.ends[example[new]].tolist())])
+        at = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
+        new = np.flatnonzero(self.hashes[at] != distinct) if len(self.hashes) else np.arange(len(distinct))
+        if len(new) and len(self.hashes) + len(new) > self.most:
+            # these texts need all their words at once, even if they are more than the cache should keep
+            self._clear()
+            new = np.arange(len(distinct))
+        if len(new):
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(
+                words.starts[example[new]].tolist(), words.ends[example[new]].tolist())])
         at = np.searchsorted(self.hashes, distinct)[inverse]
         sizes = self.sizes[at].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(sizes)])

@@ -46,6 +46,14 @@ def test_small_cache_gives_the_same_ids(library):
             assert ids[:offsets[1]].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_more_words_than_the_cache_keeps(library):
+    import pyarrow as pa
+
+    cache = TokenCache(Bpe(read_config()).encode_words, most=40)
+    for text in (" ".join(f"w{i}" for i in range(30)), " ".join(f"w{i}" for i in range(100))):
+        assert cache.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(frame):
     config = read_config()
     assert decode(encode(frame({}), config), config).collect() == []
