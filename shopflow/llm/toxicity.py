@@ -4,7 +4,7 @@ Every word is toxic or not, depending on its letters and on its neighbours. The
 trained on labelled words: labels come per document, so the words of toxic documents that
 hardly occur in clean ones are labelled toxic, by whole word or by beginning (inflected and
 disguised forms share one). Forward and backward messages give every word's probability;
-a document's score is the probability that it has any toxic word.
+a document's score follows from the number and share of toxic words to be expected.
 
 Messages of two states are one number, their ratio, and a step is a linear fraction of it.
 Long rows of steps are therefore cut into pieces that numpy runs side by side.
@@ -18,13 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from shopflow.llm.flat import ALPHANUMERIC, Words, add_column, mix, run_hashes, runs, sample_by_label, split_words, text_bytes
 from shopflow.sources.tables import read_table
 
 #: most labelled documents of each class that are used for training
 PER_CLASS = 1000
+#: UTF-8 bytes beyond which a document is not used for training
+LONGEST = 1 << 15
+#: words whose messages are held at once in training
+PIECE = 1 << 16
 #: bytes at the beginning of a word that are features, beside the whole word
 BEGINNINGS = (4, 5, 6)
 BUCKETS = 1 << 18
@@ -98,13 +102,13 @@ class ToxicityModel:
         return own, forward, backward
 
     @staticmethod
-    def _amounts(odds: np.ndarray, words: Words) -> np.ndarray:
+    def _amounts(odds: np.ndarray, first: np.ndarray) -> np.ndarray:
         """For each text: 1, and the logarithms of its expected number of toxic words and of their share."""
         # the faint doubt about ordinary words must not add up in long texts
         likely = np.where(odds > 0.01, odds / (1 + odds), 0)
-        expected = np.diff(np.concatenate([[0], np.cumsum(likely)])[words.first])
+        expected = np.diff(np.concatenate([[0], np.cumsum(likely)])[first])
         return np.stack([np.ones(len(expected)), np.log(np.maximum(expected, 0) + 0.05),
-                         np.log(np.maximum(expected, 0) / np.maximum(1, words.counts) + 1e-4)], axis=1)
+                         np.log(np.maximum(expected, 0) / np.maximum(1, np.diff(first)) + 1e-4)], axis=1)
 
     def tag(self, texts: pa.Array) -> pa.Array:
         words, features = _words(texts)
@@ -113,7 +117,7 @@ class ToxicityModel:
         else:
             _, forward, backward = self.odds(features, words.first)
             odds = forward * backward
-            score = 1 / (1 + np.exp(-(self._amounts(odds, words) @ self.scale)))
+            score = np.where(words.counts > 0, 1 / (1 + np.exp(-(self._amounts(odds, words.first) @ self.scale))), 0)
             first, last = runs(odds >= 1, words.first)
             _, offsets = text_bytes(texts)
             base = offsets[words.text_of[first]]
@@ -122,52 +126,81 @@ class ToxicityModel:
             spans[2], pa.StructArray.from_arrays([pa.array(spans[0]), pa.array(spans[1])], ["start", "end"]))], ["score", "spans"])
 
 
-def _label_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _describe(texts: pa.Array) -> pa.Array:
+    """For training: five 32-bit numbers for each word of each text, its feature buckets and a hash of its neighbours."""
+    words, features = _words(texts)
+    first = words.first[:-1][words.counts > 0]
+    before, after = np.roll(words.hashes, 1), np.roll(words.hashes, -1)
+    before[first] = after[first - 1] = 0
+    rows = np.concatenate([features, (mix(before * np.uint64(3) + after) >> np.uint64(32))[None].astype(np.int64)]).astype(np.uint32)
+    return pa.array([rows[:, a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])], pa.binary())
+
+
+def _label_words(features: np.ndarray, places: np.ndarray, bad: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The toxic words of toxic documents, and the features that tell them: common there, hardly found in clean ones.
 
-    Features count once for every pair of neighbours they stand between, so a sentence that
-    many copies of one toxic document repeat proves nothing about its other words.
+    ``bad`` marks the words of toxic documents. Features count once for every pair of
+    neighbours they stand between, so a sentence that many copies of one toxic document
+    repeat proves nothing about its other words.
     """
-    near = np.concatenate([[0], words.hashes, [0]]).astype(np.uint64)
-    places = mix(near[:-2] * np.uint64(3) + near[2:])
-    bad = toxic[words.text_of]
     found = np.zeros((2, BUCKETS))
     for row in features:
-        _, example = np.unique(mix(row.astype(np.uint64) + np.uint64(1)) ^ places, return_index=True)
-        np.add.at(found, (bad[example].astype(int), row[example]), 1)
+        _, example = np.unique(row.astype(np.uint64) << np.uint64(32) | places, return_index=True)
+        for i in (0, 1):
+            found[i] += np.bincount(row[example[bad[example] == i]], minlength=BUCKETS)
     clean, toxic_share = found[0] / max(1, (~bad).sum()), found[1] / bad.sum()
     telling = (found[1] >= max(4, LEAST_SHARE * toxic.sum())) & (toxic_share > 20 * clean)
     return bad & telling[features].any(axis=0), telling
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = STEPS) -> ToxicityModel:
-    """Maximize the likelihood of the labelled words by adaptive gradient steps."""
-    words, features = _words(texts)
-    model = ToxicityModel()
-    if not toxic.any() or not len(words.hashes):
-        return model
-    y, telling = _label_words(words, features, toxic)
+def _slopes(model: ToxicityModel, features: np.ndarray, first: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """How the likelihood of the labels ``y`` changes with the weights, the steps and the start."""
+    own, forward, backward = model.odds(features, first)
+    odds = forward * backward
+    error = y - odds / (1 + odds)
     inner = np.ones(len(y), bool)
-    inner[words.first[:-1][words.counts > 0]] = False
+    inner[first[:-1]] = False
     inner = np.flatnonzero(inner)
-    seen = np.array([[(~y[inner - 1] & ~y[inner]).sum(), (~y[inner - 1] & y[inner]).sum()],
-                     [(y[inner - 1] & ~y[inner]).sum(), (y[inner - 1] & y[inner]).sum()]], float)
+    left, right = y[inner - 1], y[inner]
+    seen = np.array([[(~left & ~right).sum(), (~left & right).sum()], [(left & ~right).sum(), (left & right).sum()]], float)
+    m, before, here = np.exp(model.steps), forward[inner - 1], own[inner] * backward[inner]
+    joint = np.array([[np.full(len(inner), m[0, 0]), m[0, 1] * here], [before * m[1, 0], before * m[1, 1] * here]])
+    return sum(np.bincount(row, error, BUCKETS) for row in features), seen - (joint / joint.sum(axis=(0, 1))).sum(axis=2), error.sum()
+
+
+def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = STEPS) -> ToxicityModel:
+    """Maximize the likelihood of the labelled words by adaptive gradient steps.
+
+    ``texts`` come from ``_describe``. Slopes are added up over pieces of some documents each,
+    so that only the texts' 32-bit numbers are held at once.
+    """
+    model = ToxicityModel()
+    texts, toxic = [t for t in texts if t], toxic[[bool(t) for t in texts]]
+    if not toxic.any():
+        return model
+    words = np.concatenate([np.frombuffer(t, np.uint32).reshape(len(BEGINNINGS) + 2, -1) for t in texts], axis=1)
+    features, sizes = words[:-1].view(np.int32), np.array([len(t) for t in texts]) // (4 * len(words))
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    y, telling = _label_words(features, words[-1], np.repeat(toxic, sizes), toxic)
+    # each piece starts with the first document behind a multiple of its size
+    cuts = np.unique(np.append(np.searchsorted(first, np.arange(0, first[-1], PIECE)), len(texts)))
+    pieces = [(features[:, first[a]:first[b]], first[a:b + 1] - first[a], y[first[a]:first[b]]) for a, b in zip(cuts[:-1], cuts[1:])]
     # only telling features carry weight, so a word never seen counts like any clean word
     weight_size, step_size, start_size = np.full(BUCKETS, 1e-3), np.full((2, 2), 1e-3), 1e-3
     for _ in range(rounds):
-        own, forward, backward = model.odds(features, words.first)
-        odds = forward * backward
-        error = y - odds / (1 + odds)
-        slope = telling * sum(np.bincount(row, error, BUCKETS) for row in features) - 0.01 * model.weights
-        m, before, here = np.exp(model.steps), forward[inner - 1], own[inner] * backward[inner]
-        joint = np.array([[np.full(len(inner), m[0, 0]), m[0, 1] * here], [before * m[1, 0], before * m[1, 1] * here]])
-        slope_steps = seen - (joint / joint.sum(axis=(0, 1))).sum(axis=2) - 0.01 * model.steps
-        weight_size, step_size, start_size = weight_size + slope ** 2, step_size + slope_steps ** 2, start_size + error.sum() ** 2
+        slope, slope_steps, slope_start = -0.01 * model.weights, -0.01 * model.steps, 0.0
+        for piece in pieces:
+            a, b, c = _slopes(model, *piece)
+            slope, slope_steps, slope_start = slope + telling * a, slope_steps + b, slope_start + c
+        weight_size, step_size, start_size = weight_size + slope ** 2, step_size + slope_steps ** 2, start_size + slope_start ** 2
         model.weights = model.weights + slope / np.sqrt(weight_size)
         model.steps = model.steps + 0.5 * slope_steps / np.sqrt(step_size)
-        model.start += 0.5 * error.sum() / np.sqrt(start_size)
-    _, forward, backward = model.odds(features, words.first)
-    model.scale = _fit_scores(model._amounts(forward * backward, words), toxic)
+        model.start += 0.5 * slope_start / np.sqrt(start_size)
+    amounts = []
+    for part, starts, _ in pieces:
+        _, forward, backward = model.odds(part, starts)
+        amounts.append(model._amounts(forward * backward, starts))
+    model.scale = _fit_scores(np.concatenate(amounts), toxic)
     return model
 
 
@@ -183,13 +216,16 @@ def _fit_scores(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic") -> ToxicityModel:
-    """Learn from at most ``per_class`` toxic and as many clean documents, whose whole texts go to the driver.
+    """Learn from at most ``per_class`` toxic and as many clean documents of up to ``LONGEST`` bytes.
 
-    Without a toxic document to learn from, everything scores near 0.
+    Only numbers for each of their words go to the driver. Without a toxic document to learn
+    from, everything scores near 0.
     """
     sample = F.broadcast(sample_by_label(labels, per_class, id_col, label_col))
-    rows = sorted(docs.select(id_col, text_col).join(sample, id_col).collect(), key=lambda r: (r[0], r[1] or ""))
-    return fit(pa.array([r[1] for r in rows], pa.string()), np.array([r[2] == 1 for r in rows], bool))
+    known = docs.select(id_col, text_col).where(F.octet_length(text_col) <= LONGEST).join(sample, id_col)
+    rows = add_column(known, "words", BinaryType(), _describe, text_col, [id_col, label_col]).collect()
+    rows.sort(key=lambda r: (r[0], r[2]))
+    return fit([r[2] for r in rows], np.array([r[1] == 1 for r in rows], bool))
 
 
 def tag_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -48,3 +48,9 @@ def test_odd_texts_and_spans(spark, frame):
 def test_without_toxic_labels(spark, frame):
     model = train(frame({1: "a"}), spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert model.tag(pa.array(["a b", None])).field("score").to_numpy().max() < 0.01
+
+
+def test_empty_texts_score_nothing_beside_others(spark, frame):
+    texts = {i: f"fine day{i} {'zorgling' if i % 2 else 'and'} sun{i} " * 3 for i in range(60)}
+    model = train(frame(texts), spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, toxic int"))
+    assert model.tag(pa.array(["a zorgling", "", None, "!?"])).field("score").to_pylist()[1:] == [0, 0, 0]
