@@ -23,6 +23,8 @@ from shopflow.sources.storage import freeze
 
 #: nodes that one parent digests
 FANOUT = 3
+#: rows that are worth a task and a file of their own
+FILE_ROWS = 1 << 14
 #: heights below this belong to the trees of the groups, the others to the tree above them
 _UPPER = 32
 
@@ -44,17 +46,23 @@ def row_digest(columns: list[str]) -> Column:
 
 @dataclass
 class Manifest:
-    """``leaves``: number, id, hash, parent, slot, top; ``nodes``: node, parent, slot, top, hash, children.
+    """``leaves``: number, id, hash, parent, slot, top, ``size`` of them; ``nodes``: node, parent, slot, top, hash, children.
 
     ``slot`` is the place among the children of ``parent``, and ``top`` marks the root of a group.
     """
 
     leaves: DataFrame
     nodes: DataFrame
+    size: int
     columns: list[str]
     id_col: str
 
 
+def _store(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` written and read again, in no more files than ``count`` rows need: every step of a climb reads all nodes."""
+    return freeze(rows.coalesce(1 + count // FILE_ROWS), "manifest")
+
+
 def _linked(level: DataFrame, height: int, groups: int) -> DataFrame:
     """Add to the nodes of one height their parent's number and their place below it.
 
@@ -73,14 +81,14 @@ def _linked(level: DataFrame, height: int, groups: int) -> DataFrame:
     })
 
 
-def _parents(level: DataFrame, height: int, groups: int) -> DataFrame:
-    """The nodes one step above the linked nodes ``level``, stored."""
+def _parents(level: DataFrame, height: int, groups: int, rows: int) -> DataFrame:
+    """The nodes one step above the linked nodes ``level``, about ``rows`` of them, stored."""
     children = F.transform(F.sort_array(F.collect_list(F.struct("slot", "hash"))), lambda c: c["hash"])
     grouped = level.groupBy(F.col("parent").alias("node")).agg(
         *[F.first(c).alias(c) for c in ("rank", "first")], F.first(F.ceil(F.col("size") / FANOUT)).alias("size"),
         F.first(F.expr(f"at div {FANOUT}")).alias("at"), children.alias("children"))
     hashed = grouped.withColumn("hash", digest(F.array_join(F.transform("children", hex_text), "")))
-    return freeze(_linked(hashed, height, groups), "manifest")
+    return _store(_linked(hashed, height, groups), rows)
 
 
 def _heights(size: int) -> int:
@@ -98,25 +106,25 @@ def build_manifest(docs: DataFrame, columns: list[str] | None = None, id_col: st
     hashed = freeze(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{group_col}`").alias("group"), row_digest(columns).alias("hash")), "leaves")
     numbered = dense_keys(hashed, ["group", "id", "hash"], "number", start=0)
     groups = dense_keys(numbered.groupBy("group").agg(F.min("number").alias("first"), F.count("*").alias("size")), ["group"], "rank", start=0)
-    # two numbers reach the driver
-    largest, count = groups.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
+    # three numbers reach the driver
+    largest, total, count = groups.agg(F.coalesce(F.max("size"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     named = groups.withColumnRenamed("group", "name")
     leaves = numbered.join(named, numbered["group"].eqNullSafe(named["name"])).withColumn("at", F.col("number") - F.col("first"))
-    leaves = freeze(_linked(leaves, 0, count).drop("group", "name"), "manifest")
+    leaves = _store(_linked(leaves, 0, count).drop("group", "name"), total)
 
     levels = [leaves]
     for height in range(1, _heights(largest) + 1):
-        levels.append(_parents(levels[-1].where("size > 1"), height, count))
+        levels.append(_parents(levels[-1].where("size > 1"), height, count, count + total // FANOUT ** height))
     if count > 1:
         roots = reduce(DataFrame.unionByName, [x.where("top").select("parent", "slot", "hash", "rank") for x in levels])
         level = roots.select("*", F.lit(0).cast("bigint").alias("first"), F.lit(count).cast("bigint").alias("size"), F.col("rank").alias("at"))
         for height in range(1, _heights(count) + 1):
-            levels.append(_parents(level, _UPPER + height, count))
+            levels.append(_parents(level, _UPPER + height, count, count // FANOUT ** height))
             level = levels[-1]
     stored = ["node", "parent", "slot", "top", "hash", "children"]
     empty = leaves.limit(0).select(F.lit(0).cast("bigint").alias("node"), "parent", "slot", "top", "hash", F.array("hash").alias("children"))
     nodes = reduce(DataFrame.unionByName, [x.select(*stored) for x in levels[1:]], empty)
-    return Manifest(leaves.select("number", "id", "hash", "parent", "slot", "top"), nodes, columns, id_col)
+    return Manifest(leaves.select("number", "id", "hash", "parent", "slot", "top"), nodes, total, columns, id_col)
 
 
 #: one row for every leaf and height: what a step adds to the proof, and the digest carried on
@@ -143,7 +151,8 @@ def verify(delivered: DataFrame, manifest: Manifest) -> DataFrame:
     leaves = manifest.leaves
     same = leaves.join(found, leaves["id"].eqNullSafe(found["_id"]) & (leaves["hash"] == found["_hash"]), "left").drop("_id")
     other = found.groupBy("_id").agg(F.min("_hash").alias("_other"))
-    start = same.join(other, same["id"].eqNullSafe(other["_id"]), "left").withColumn("folded", F.coalesce("_hash", "_other"))
+    start = _store(same.join(other, same["id"].eqNullSafe(other["_id"]), "left").select(
+        *leaves.columns, F.coalesce("_hash", "_other").alias("folded")), manifest.size)
     steps = delivered.sparkSession.sql(CLIMB, leaves=start, nodes=manifest.nodes)
     last = F.col("parent").isNull()
     rows = steps.groupBy("number", "id").agg(
