@@ -31,8 +31,8 @@ COMMON = 0.57
 
 
 def generalise(text: Column) -> Column:
-    """``text`` with 0 in place of every field that holds a digit."""
-    return F.regexp_replace(text, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "0")
+    """``text`` with 0 in place of every field that holds a digit; the pattern starts at fields only and never steps back."""
+    return F.regexp_replace(text, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "0")
 
 
 def template(line: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from shopflow.llm.line_templates import drop_boilerplate
+from pyspark.sql import functions as F
+
+from shopflow.llm.line_templates import drop_boilerplate, generalise
 
 
 def test_only_recurring_templates_are_dropped(frame):
@@ -49,3 +51,9 @@ def test_near_copies_keep_their_prose(frame):
             rng.choice(copy)[rng.randrange(6)] = prose(rng, 1)
         texts[i] = "\n".join(map(" ".join, copy))
     assert {r.doc_id: r.text for r in drop_boilerplate(frame(texts)).collect()} == texts
+
+
+def test_fields_with_digits_are_generalised_in_linear_time(spark):
+    texts = ["a1 b2c\td 3\n4x", "no digits", "é9 7", "", "x" * 2_000_000, "x" * 1_000_000 + "1"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(generalise(F.col("text"))).collect()
+    assert [r[0] for r in rows] == ["0 0\td 0\n0", "no digits", "0 0", "", "x" * 2_000_000, "0"]
