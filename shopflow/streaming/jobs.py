@@ -111,7 +111,7 @@ class VersionedSink:
         store.commit(self.name, df)
 
     def latest(self) -> DataFrame | None:
-        batches = glob_paths(self.spark, f"{self.store_root}/batch=*/_committed/{self.name}/*")
+        batches = glob_paths(self.spark, f"{self.store_root}/batch=*/_committed/*")
         if not batches:
             return None
         last = sorted(b.split("/_committed/")[0] for b in batches)[-1]
