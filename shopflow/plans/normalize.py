@@ -13,6 +13,8 @@ items and reviews when several products share a name) or by source product id
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from shopflow.functions.text import fold_key, identity_key, left_chars
 from shopflow.functions.time import null_ntz, run_time
 from shopflow.operators.dedup import distinct_folded, smallest_row
 from shopflow.operators.keys import append_keys, dense_keys, number_within_groups
-from shopflow.sources.storage import TableStore, new_folder
-from shopflow.sources.tables import read_table
+from shopflow.sources.storage import Conflict, TableStore, open_tables
+from shopflow.sources.tables import read_table, table_path
 
 # Stored text lengths (characters).
 ABOUT_PRODUCT_CHARS = 4000
@@ -171,30 +173,54 @@ def build_reviews(staged: DataFrame, users: DataFrame, products: DataFrame, ctx:
     return dense_keys(out, REVIEW_COLUMNS[1:], "review_id").select(*REVIEW_COLUMNS)
 
 
-def upsert_users(stored: DataFrame, staged: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Stored accounts plus one new account per reviewer id not yet present.
+def new_users(stored: DataFrame, staged: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """One account per reviewer id not yet present, keyed after the largest stored key.
 
     A reviewer exists when some account (active or not) has the email id+domain,
-    ignoring case and accents. New keys continue after the largest stored key.
+    ignoring case and accents.
     """
     cand = reviewer_ids(staged)
     existing = stored.select(identity_key("email").alias("_ekey")).distinct()
     new = cand.join(existing, identity_key(F.concat(cand["ext"], F.lit(ctx.email_suffix))) == existing["_ekey"], "left_anti")
-    added = _account_rows(append_keys(new, stored, "user_id", ["ext"], "user_id"), ctx)
-    return stored.select(*USER_COLUMNS).unionByName(added)
+    return _account_rows(append_keys(new, stored, "user_id", ["ext"], "user_id"), ctx)
 
 
-def upsert_categories(stored: DataFrame, staged: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Stored categories plus one new category per staged category string not yet present."""
+def upsert_users(stored: DataFrame, staged: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Stored accounts plus one new account per reviewer id not yet present."""
+    return stored.select(*USER_COLUMNS).unionByName(new_users(stored, staged, ctx))
+
+
+def new_categories(stored: DataFrame, staged: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """One category per staged category string not yet present, keyed after the largest stored key."""
     cand = distinct_folded(staged, "category", "category_name")
     existing = stored.select(fold_key("category_name").alias("_ck")).distinct()
     new = cand.join(existing, fold_key(cand["category_name"]) == existing["_ck"], "left_anti")
     keyed = append_keys(new, stored, "category_id", ["category_name"], "category_id")
-    added = keyed.select(
+    return keyed.select(
         "category_id", F.lit(None).cast("bigint").alias("parent_category_id"), "category_name",
         run_time(ctx).alias("created_at"),
     )
-    return stored.select(*CATEGORY_COLUMNS).unionByName(added)
+
+
+def upsert_categories(stored: DataFrame, staged: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Stored categories plus one new category per staged category string not yet present."""
+    return stored.select(*CATEGORY_COLUMNS).unionByName(new_categories(stored, staged, ctx))
+
+
+def append_missing(store: TableStore, name: str, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append to a stored table the rows that ``missing`` finds lacking in it; returns the table afterwards.
+
+    If another writer publishes first, what is missing is worked out again, so no row comes twice.
+    """
+    while True:
+        version = store.version()
+        path = store.write_attempt(name, missing(store.read(name, version)))
+        if store.spark.read.parquet(path).isEmpty():
+            return store.read(name, version)
+        try:
+            return store.read(name, store.publish_all({name: path}, after=version))
+        except Conflict:
+            continue
 
 
 # --- jobs over a table folder ---------------------------------------------------------
@@ -248,22 +274,16 @@ def run_build_reviews_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_reviews(staged, build_users(staged), _products(staged), match="source_id")
 
 
-def _replace_stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write the merged table as a new committed version; the old one stays untouched."""
-    store = TableStore(spark, new_folder(spark, "upserts"))
-    return store.commit(name, df)
-
-
 def run_upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the staging snapshot's reviewers into the stored accounts."""
-    stored = read_table(spark, tables_dir, "site_user")
-    return _replace_stored(spark, "site_user", upsert_users(stored, _staged(spark, tables_dir)))
+    """Merge the staging snapshot's reviewers into the current accounts."""
+    store = open_tables(spark, "upsert_users", {"site_user": table_path(tables_dir, "site_user")})
+    return append_missing(store, "site_user", lambda stored: new_users(stored, _staged(spark, tables_dir)))
 
 
 def run_upsert_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add the staging snapshot's new category strings to the stored categories."""
-    stored = read_table(spark, tables_dir, "product_category")
-    return _replace_stored(spark, "product_category", upsert_categories(stored, _staged(spark, tables_dir)))
+    """Add the staging snapshot's new category strings to the current categories."""
+    store = open_tables(spark, "upsert_categories", {"product_category": table_path(tables_dir, "product_category")})
+    return append_missing(store, "product_category", lambda stored: new_categories(stored, _staged(spark, tables_dir)))
 
 
 # --- Reference SQL (DuckDB) for tests -------------------------------------------------
