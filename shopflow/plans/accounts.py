@@ -61,6 +61,12 @@ def lookup_key(col):
     return identity_key(rtrim_spaces(col))
 
 
+def reviewer_key(ctx: RunContext = DEFAULT_CONTEXT):
+    """The reviewer id that an account's email stands for, as a key: the address without the shop's domain in any case."""
+    suffix = "".join("\\" + c if not c.isalnum() else c for c in ctx.email_suffix)
+    return lookup_key(F.regexp_replace("email", f"(?i){suffix}", ""))
+
+
 def active_user_lookup(active_by_email: DataFrame, staged: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Active accounts whose email equals some reviewer's probe address.
 
@@ -102,6 +108,11 @@ def run_active_user_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) for tests -------------------------------------------------
 
+def reviewer_key_sql(text: str) -> str:
+    """DuckDB's form of a reviewer id or of an email without the shop's domain, as compared between accounts and reviews."""
+    return f"lower(strip_accents(rtrim(regexp_replace({text}, '@example[.]com', '', 'gi'), ' ')))"
+
+
 # Accounts per email domain.
 EMAIL_DOMAIN_COUNTS_SQL = """SELECT CASE WHEN strpos(email, '@') > 0 THEN lower(trim(string_split(email, '@')[-1], ' ')) END AS domain,
   count(*) AS n_users, count(*) FILTER (WHERE is_active) AS n_active FROM site_user GROUP BY 1"""

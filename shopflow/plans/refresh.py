@@ -19,10 +19,13 @@ from shopflow.context import DEFAULT_CONTEXT, RunContext
 from shopflow.functions.text import fold_key, left_chars
 from shopflow.operators.keys import append_keys
 from shopflow.plans import activity
+from shopflow.plans.accounts import lookup_key, reviewer_key, reviewer_key_sql
 from shopflow.plans.normalize import (
     ABOUT_PRODUCT_CHARS,
     LINK_CHARS,
     PRODUCT_COLUMNS,
+    REVIEW_CONTENT_CHARS,
+    REVIEW_TITLE_CHARS,
     STOCK_PER_ITEM,
     UPSERTED_CATEGORIES_SQL,
     UPSERTED_USERS_SQL,
@@ -32,12 +35,15 @@ from shopflow.plans.normalize import (
     upsert_categories,
 )
 from shopflow.plans.pipeline import insert_select
-from shopflow.plans.schema import PRODUCT
+from shopflow.plans.schema import PRODUCT, USER_REVIEW, conform
+from shopflow.plans.staging import ALL_STAGED_REVIEWS_SQL, stage_reviews
 from shopflow.sources.storage import Conflict, TableStore, freeze, new_folder, open_tables
 from shopflow.sources.tables import read_table, table_path
 
 REFRESHED_TABLES = ["site_user", "product_category", "product", "product_item", "shopping_cart", "user_payment_method"]
 STORED_PRODUCT_COLUMNS = PRODUCT_COLUMNS[:-1]
+#: columns that tell reviews apart
+DELIVERED_COLUMNS = ["external_review_id", "user_id", "product_id", "review_title", "review_content"]
 #: columns that a snapshot updates; its rows of one product are compared by them if their times are equal
 _VALUES = ["product_name", "category", "about_product", "rating", "rating_count", "img_link", "product_link"]
 
@@ -167,6 +173,58 @@ def refresh_shop_database(store: TableStore, staged: DataFrame, ctx: RunContext
         return spark.createDataFrame(counts, "table_name string, n_before bigint, n_added bigint, n_changed bigint")
 
 
+def _delivered_reviews(staged: DataFrame, users: DataFrame, products: DataFrame, ctx: RunContext) -> DataFrame:
+    """Staged reviews with every account and product (``source``, ``product_id``) they belong to."""
+    owners = users.select(reviewer_key(ctx).alias("_owner"), F.col("user_id").alias("_user")).distinct()
+    keys = products.select("source", F.col("product_id").alias("_product"))
+    found = staged.join(keys, staged["product_id"] == keys["source"]).join(owners, lookup_key(staged["user_id"]) == F.col("_owner"))
+    return found.select(
+        F.col("review_id").alias("external_review_id"), F.col("_user").alias("user_id"), F.col("_product").alias("product_id"),
+        left_chars("review_title", REVIEW_TITLE_CHARS).alias("review_title"),
+        left_chars("review_content", REVIEW_CONTENT_CHARS).alias("review_content"), "external_user_id", "is_verified_purchase", "created_at",
+    ).dropDuplicates(DELIVERED_COLUMNS)
+
+
+def load_next_delivery(store: TableStore, raw: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Load one more feed delivery into a shop that holds tables; returns its reviews with the shop's keys.
+
+    New accounts, categories and products, one item for each new product, and the reviews are
+    appended together or not at all; stored rows stay as they are. Reviews that the shop holds
+    already are not stored again, so loading a delivery twice adds nothing the second time if
+    product links hold the source ids.
+    """
+    spark = store.spark
+    staged = freeze(stage_reviews(raw, None, ctx), "delivery")
+    while True:
+        version = store.version()
+        tables = store.tables(version)
+        before = {name: store.read(name, version) for name in ("site_user", "product_category", "product", "product_item")}
+        paths: dict[str, str] = {}
+
+        def add(name: str, rows: DataFrame) -> DataFrame:
+            paths[name] = store.write_attempt(name, rows)
+            return spark.read.parquet(paths[name])
+
+        users = before["site_user"].unionByName(add("site_user", new_users(before["site_user"], staged, ctx)))
+        categories = before["product_category"].unionByName(
+            add("product_category", new_categories(before["product_category"], staged, ctx)))
+        new = merge_products(before["product"], categories, staged).where("state = 'added'")
+        add("product", new.select(*STORED_PRODUCT_COLUMNS))
+        add("product_item", new_items(new, before["product_item"]))
+        known = before["product"].select(source_id().alias("source"), "product_id").unionByName(new.select("source", "product_id"))
+        reviews = freeze(_delivered_reviews(staged, users, known, ctx), "reviews")
+        stored = store.read("user_review", version) if "user_review" in tables else conform(reviews.limit(0), USER_REVIEW)
+        old = stored.select(*[F.col(c).alias("_" + c) for c in DELIVERED_COLUMNS])
+        same = reduce(lambda a, b: a & b, [reviews[c].eqNullSafe(old["_" + c]) for c in DELIVERED_COLUMNS])
+        fresh = append_keys(reviews.join(old, same, "left_anti"), stored, "review_id", DELIVERED_COLUMNS, "review_id")
+        add("user_review", conform(fresh, USER_REVIEW))
+        try:
+            store.publish_all(paths, after=version)
+            return reviews.select(*DELIVERED_COLUMNS)
+        except Conflict:
+            continue
+
+
 def insert_products(store: TableStore, categories: DataFrame, staged: DataFrame) -> DataFrame:
     """Append the products that a staging snapshot selects to the stored ones, known or not.
 
@@ -207,6 +265,12 @@ def run_refresh_shop_database(spark: SparkSession, tables_dir: str) -> DataFrame
     return refresh_shop_database(_shop_of(spark, tables_dir, REFRESHED_TABLES), read_table(spark, tables_dir, "staged_review"))
 
 
+def run_load_next_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the folder's feed into a shop that starts with the folder's tables."""
+    store = _shop_of(spark, tables_dir, ["site_user", "product_category", "product", "product_item"])
+    return load_next_delivery(store, read_table(spark, tables_dir, "raw_feed"))
+
+
 def run_insert_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the staging snapshot's products to a shop that starts with the folder's product table."""
     return insert_products(_shop_of(spark, tables_dir, ["product"]), read_table(spark, tables_dir, "product_category"),
@@ -264,3 +328,14 @@ SELECT * FROM product
 UNION ALL
 SELECT m + row_number() OVER (ORDER BY {_FIRST}, category_id NULLS FIRST), category_id, product_name, left(about_product, {ABOUT_PRODUCT_CHARS}),
   rating, rating_count, left(img_link, {LINK_CHARS}), left(product_link, {LINK_CHARS}) FROM firsts, top WHERE rn = 1"""
+
+
+# The reviews of a further delivery, with the keys of their accounts and products.
+DELIVERED_REVIEWS_SQL = f"""WITH staged_review AS ({ALL_STAGED_REVIEWS_SQL}), users AS ({UPSERTED_USERS_SQL}), {_MERGE_CTES},
+newest AS (SELECT m + row_number() OVER (ORDER BY source) AS product_id, source FROM listed, top
+           WHERE source NOT IN (SELECT src FROM old WHERE src IS NOT NULL)),
+known AS (SELECT product_id, src FROM old WHERE src IS NOT NULL UNION ALL SELECT product_id, source FROM newest)
+SELECT DISTINCT s.review_id AS external_review_id, u.user_id, known.product_id, left(review_title, {REVIEW_TITLE_CHARS}) AS review_title,
+  left(review_content, {REVIEW_CONTENT_CHARS}) AS review_content
+FROM staged_review s JOIN known ON src = s.product_id
+JOIN users u ON {reviewer_key_sql('u.email')} = lower(strip_accents(rtrim(s.user_id, ' ')))"""
