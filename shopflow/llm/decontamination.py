@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.flat import ALPHANUMERIC, cover, runs, slices, split_words, text_bytes
+from shopflow.llm.flat import ALPHANUMERIC, cover, run_hashes, runs, slices, split_words, text_bytes
 from shopflow.sources.tables import read_table
 
 #: most bytes of benchmark text that are sent to every task at once
@@ -71,12 +71,12 @@ class FmIndex:
             high = np.where(on, zeros + ones[high], high - ones[high])
         return self.smaller[symbol] + high - low
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows [low, high) of the suffixes that start with each phrase; phrases are padded with -1 in front."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), len(self.last))
-        for column in reversed(range(phrases.shape[1])):
-            at = np.flatnonzero((phrases[:, column] >= 0) & (low < high))
-            symbol = phrases[at, column]
+    def search(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows [low, high) of the suffixes that begin with each phrase ``words[start:start + size]``."""
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.last))
+        for step in range(1, int(sizes.max()) + 1):
+            at = np.flatnonzero((sizes >= step) & (low < high))
+            symbol = words[starts[at] + sizes[at] - step]
             low[at], high[at] = self.step(symbol, low[at]), self.step(symbol, high[at])
         return low, high
 
@@ -90,28 +90,29 @@ class FmIndex:
 
 
 class Phrases:
-    """All windows of ``window`` words of some items; a shorter item is one window."""
+    """All windows of ``window`` words of some items; a shorter item is one window.
+
+    Kept as 32-bit places in one flat array of words, as it is sent to every task. Rows that
+    share an item's name are one item.
+    """
 
     def __init__(self, items: list[tuple[str, str | None]], window: int):
         words = split_words(*text_bytes(pa.array([t for _, t in items], pa.string())), ALPHANUMERIC, fold=True)
-        self.names = np.array([name for name, _ in items], object)
+        self.names, item = np.unique(np.array([name for name, _ in items], object), return_inverse=True)
         self.vocabulary, codes = np.unique(words.hashes, return_inverse=True)
         at, owner = np.arange(len(codes)), words.text_of
         sizes = np.minimum(words.counts, window)[owner]
         whole = words.first[1:][owner] - at >= sizes
         at, owner, sizes = at[whole], owner[whole], sizes[whole]
-        # right-aligned, so that every phrase ends in the last column
-        column = np.arange(window)[None, :] - (window - sizes)[:, None]
-        table = np.where(column >= 0, codes[np.minimum(at[:, None] + np.maximum(column, 0), max(0, len(codes) - 1))], -1)
-        self.windows, inverse = np.unique(table, axis=0, return_inverse=True)
-        self.sizes = (self.windows >= 0).sum(axis=1)
-        pairs = np.unique(np.stack([inverse.ravel(), owner]), axis=1)
-        self.items, self.first_item = pairs[1], np.searchsorted(pairs[0], np.arange(len(self.windows) + 1))
+        _, example, inverse = np.unique(run_hashes(words.hashes, at, at + sizes), return_index=True, return_inverse=True)
+        self.codes, self.starts, self.sizes = (x.astype(np.int32) for x in (codes, at[example], sizes[example]))
+        pairs = np.unique(np.stack([inverse, item[owner]]), axis=1).astype(np.int32)
+        self.items, self.first_item = pairs[1], np.searchsorted(pairs[0], np.arange(len(example) + 1)).astype(np.int32)
 
     def find(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, word position) of every occurrence among words that belong to the texts ``first``."""
         nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not len(self.windows):
+        if not len(self.starts):
             return nothing
         code = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         starts, ends = runs(self.vocabulary[code] == hashes, first)
@@ -125,7 +126,7 @@ class Phrases:
         symbols = np.append(code, 0)[origin] + len(starts)
         symbols[closing] = np.append(np.arange(1, len(starts)), 0)
         index = FmIndex(symbols, len(starts) + len(self.vocabulary))
-        low, high = index.search(np.where(self.windows >= 0, self.windows + len(starts), -1))
+        low, high = index.search(self.codes + len(starts), self.starts, self.sizes)
         found = np.repeat(np.arange(len(low)), high - low)
         rows = np.arange(len(found)) - np.repeat(np.cumsum(high - low) - high, high - low)
         return found, origin[index.locate(rows)]

@@ -37,7 +37,7 @@ def case():
     rng = random.Random(3)
     pool = ["the", "of", "and", "Zoë", "x1", "42", "ñu", "in", "A"]
     items = [(i, " ".join(rng.choice(pool) for _ in range(rng.choice([3, 10, 11, 25])))) for i in range(30)]
-    items += [(100, None), (101, "..."), (102, items[4][1]), (None, "the of")]
+    items += [(100, None), (101, "..."), (102, items[4][1]), (None, "the of"), items[5], (6, items[7][1])]
     texts = {}
     for i in range(80):
         words = [rng.choice(pool + ["other", "word"]) for _ in range(rng.randrange(60))]
@@ -75,8 +75,8 @@ def test_index_counts_and_locates():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(1, 4, 500), 0)
     index = FmIndex(text, 4)
-    phrases = np.array([[-1, 1, 2], [3, 3, 1], [-1, -1, 2]])
-    low, high = index.search(phrases)
+    phrases = [[1, 2], [3, 3, 1], [2]]
+    low, high = index.search(np.concatenate(phrases), np.array([0, 2, 5]), np.array([2, 3, 1]))
     for phrase, a, b in zip(phrases, low, high):
-        want = [i for i in range(500) if list(text[i:i + (phrase >= 0).sum()]) == list(phrase[phrase >= 0])]
+        want = [i for i in range(500) if list(text[i:i + len(phrase)]) == phrase]
         assert sorted(index.locate(np.arange(a, b))) == want
