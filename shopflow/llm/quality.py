@@ -104,4 +104,5 @@ def run_judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").where("quality = 1")
     weights = ngram_weights(docs, sample_by_label(good, MOST_TRUSTED, label_col="quality"))
-    return judge_quality(docs, weights).select("doc_id", "quality.*")
+    return judge_quality(docs, weights).select("doc_id", "quality.*").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")

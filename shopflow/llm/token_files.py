@@ -84,7 +84,7 @@ def write_tokens(docs: DataFrame, folder: str, config: str, end_id: int | None =
     document. Null and empty texts have no other ids; rows without an id come first.
     """
     spark = docs.sparkSession
-    width = 2 if max(_vocabulary_size(config), end_id or 0) <= 1 << 16 else 4
+    width = 2 if max(_vocabulary_size(config) - 1, end_id or 0) < 1 << 16 else 4
     broadcast = spark.sparkContext.broadcast(config)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,3 +30,8 @@ def test_missing_ids_and_empty_table(spark, frame, tmp_path):
     assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 0), (0, 1), (2, 1), (2, 1)]
     write_tokens(frame({}), str(tmp_path / "b"), config)
     assert read_tokens(spark, str(tmp_path / "b")).collect() == []
+
+
+def test_end_id_just_beyond_two_bytes(spark, frame, tmp_path):
+    write_tokens(frame({1: None}), str(tmp_path / "w"), read_config(), end_id=1 << 16)
+    assert np.frombuffer(read_tokens(spark, str(tmp_path / "w")).first().tokens, "<u4").tolist() == [1 << 16]
