@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopflow.llm.flat import slices
+from shopflow.llm.flat import SLICE_BYTES, slices
 from shopflow.llm.token_cache import TokenCache, spread
 from shopflow.sources.tables import read_table
 
@@ -159,7 +159,7 @@ def encode(docs: DataFrame, config: str, id_col: str = "doc_id", text_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, cache = _tokenizer(broadcast.value)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES // 2):
             ids, offsets = cache.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids))], ["id", "ids"])

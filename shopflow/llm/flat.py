@@ -144,18 +144,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def add_column(docs: DataFrame, name: str, kind: DataType, compute: Callable[[pa.Array], pa.Array],
-               text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+               text_col: str = "text", keep: list[str] | None = None, size: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with one more column computed from the text, in Arrow batches and without a shuffle.
 
     A column already called ``name`` is replaced. ``keep`` names the columns to return
-    (default: all), so that texts need not travel back.
+    (default: all), so that texts need not travel back. ``size`` is about how many bytes of
+    text are computed at once.
     """
     docs = docs.drop(name)
     keep = docs.columns if keep is None else keep
     at = [docs.columns.index(c) for c in keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, size):
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in at), compute(batch.column(text_col))], [*keep, name])
 
     return docs.mapInArrow(run, StructType([*(docs.schema[c] for c in keep), StructField(name, kind)]))

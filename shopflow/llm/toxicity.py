@@ -32,6 +32,8 @@ PIECE = 1 << 16
 #: bytes at the beginning of a word that are features, beside the whole word
 BEGINNINGS = (4, 5, 6)
 BUCKETS = 1 << 18
+#: bytes of text that a task tags at once; a byte takes some 80 bytes of memory while it does
+SLICE_BYTES = 1 << 19
 STEPS = 30
 #: a word or beginning must stand at as many different places as this share of the toxic documents to be labelled toxic
 LEAST_SHARE = 0.025
@@ -223,7 +225,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, id_col
     """
     sample = F.broadcast(sample_by_label(labels, per_class, id_col, label_col))
     known = docs.select(id_col, text_col).where(F.octet_length(text_col) <= LONGEST).join(sample, id_col)
-    rows = add_column(known, "words", BinaryType(), _describe, text_col, [id_col, label_col]).collect()
+    rows = add_column(known, "words", BinaryType(), _describe, text_col, [id_col, label_col], SLICE_BYTES).collect()
     rows.sort(key=lambda r: (r[0], r[2]))
     return fit([r[2] for r in rows], np.array([r[1] == 1 for r in rows], bool))
 
@@ -234,7 +236,7 @@ def tag_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", kee
     Null and empty texts score 0. ``keep`` names the columns to return (default: all).
     """
     kind = StructType.fromDDL("score double, spans array<struct<start:bigint,end:bigint>>")
-    return add_column(docs, "toxicity", kind, model.tag, text_col, keep)
+    return add_column(docs, "toxicity", kind, model.tag, text_col, keep, SLICE_BYTES)
 
 
 def run_score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
