@@ -56,13 +56,13 @@ _FOLDED[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """The powers 0..n-1 of ``base`` modulo 2**64; kept, as every slice needs them."""
+    """The powers 0..n-1 of ``base`` modulo 2**64; kept for slices of the usual size."""
     known = _powers.get(base)
     if known is None or len(known) < n:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
         known = np.cumprod(steps, dtype=np.uint64)
-        if n <= 4 * SLICE_BYTES:
+        if n <= SLICE_BYTES + 1:
             _powers[base] = known
     return known[:n]
 
@@ -133,7 +133,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a slice hold about ``size`` bytes; a longer text stands alone."""
+    """Cut batches so that the texts of a slice hold about ``size`` bytes; a longer text stands alone.
+
+    Workers serve many tasks, so memory that this one no longer needs is given back at its end.
+    """
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         start = 0
@@ -141,6 +144,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield batch.slice(start, min(end, batch.num_rows) - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def add_column(docs: DataFrame, name: str, kind: DataType, compute: Callable[[pa.Array], pa.Array],
