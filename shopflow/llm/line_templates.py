@@ -8,7 +8,7 @@ their lines are dropped from all documents.
 Copies of one document repeat all its lines too, often with a few words changed. So that
 copied prose stays whole here and is left to document deduplication, each of n copies counts
 for 1/n. A text has n copies if n texts hold each of 57 % of its runs of four words, judged
-by the runs with the smallest hashes, without case and punctuation. No Python runs in tasks; what is shuffled is a
+by the runs with the smallest hashes, without case, punctuation and digits. No Python runs in tasks; what is shuffled is a
 few numbers for each line and document, and the documents once.
 """
 
@@ -30,20 +30,21 @@ SAMPLE = 32
 COMMON = 0.57
 
 
-def generalise(text: Column) -> Column:
-    """``text`` with 0 in place of every field that holds a digit; the pattern starts at fields only and never steps back."""
-    return F.regexp_replace(text, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "0")
+def generalise(fields: Column) -> Column:
+    """``fields`` with 0 in place of each one that holds a digit."""
+    return F.transform(fields, lambda field: F.when(field.rlike("[0-9]"), "0").otherwise(field))
 
 
 def template(line: Column) -> Column:
-    """Hash of a generalised line's path through the tree; null for a line without words."""
+    """Hash of a line's path through the tree, its fields generalised; null for a line without words."""
     return let(words(line), lambda w: F.when(
-        F.size(w) > 0, F.xxhash64(F.size(w), F.slice(w, 1, DEPTH))))
+        F.size(w) > 0, F.xxhash64(F.size(w), generalise(F.slice(w, 1, DEPTH)))))
 
 
 def sample_runs(text: Column) -> Column:
     """The smallest hashes of runs of four words; copies have most of them in common."""
-    two = let(words(F.translate(F.lower(text), ".,;:!?", "")), lambda w: pair_hashes(w, behind(w, 1)))
+    spaced = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D.,;:!?0-9]+"), "")
+    two = let(spaced, lambda w: pair_hashes(w, behind(w, 1)))
     runs = let(two, lambda two: pair_hashes(two, behind(two, 2)))
     return F.array_distinct(F.slice(F.sort_array(runs), 1, SAMPLE))
 
@@ -58,9 +59,9 @@ def count_copies(texts: DataFrame) -> DataFrame:
 
 def find_boilerplate(docs: DataFrame, text_col: str = "text", least_places: int = LEAST_PLACES) -> DataFrame:
     """(print, lines): for each text, by its hash, the positions of its boilerplate lines."""
-    parts = let(generalise(F.col(text_col)), lambda text: F.struct(
-        F.transform(F.split(text, "\n"), template).alias("templates"), sample_runs(text).alias("runs")))
-    texts = freeze(docs.select(F.xxhash64(text_col).alias("print"), parts.alias("parts")).select("print", "parts.*"), "lines")
+    text = F.col(text_col)
+    texts = freeze(docs.select(F.xxhash64(text).alias("print"), F.transform(F.split(text, "\n"), template).alias("templates"),
+                               sample_runs(text).alias("runs")), "lines")
 
     lines = texts.select("print", F.posexplode("templates").alias("line", "template")).where("template is not null")
     common = lines.select("print", "template").distinct().join(count_copies(texts), "print", "left").groupBy("template").agg(

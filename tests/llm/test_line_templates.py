@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from shopflow.llm.expressions import words
 from shopflow.llm.line_templates import drop_boilerplate, generalise
 
 
@@ -55,5 +56,5 @@ def test_near_copies_keep_their_prose(frame):
 
 def test_fields_with_digits_are_generalised_in_linear_time(spark):
     texts = ["a1 b2c\td 3\n4x", "no digits", "é9 7", "", "x" * 2_000_000, "x" * 1_000_000 + "1"]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(generalise(F.col("text"))).collect()
-    assert [r[0] for r in rows] == ["0 0\td 0\n0", "no digits", "0 0", "", "x" * 2_000_000, "0"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(F.array_join(generalise(words(F.col("text"))), " ")).collect()
+    assert [r[0] for r in rows] == ["0 0 d 0 0", "no digits", "0 0", "", "x" * 2_000_000, "0"]
