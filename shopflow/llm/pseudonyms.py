@@ -3,8 +3,8 @@
 Mail addresses, phone, card, account and social security numbers, network addresses, dates
 and access tokens are found and checked, and then replaced by a keyed Feistel permutation
 of all values of their format. A card number with a right check digit becomes another such
-number, a date another date. Equal values get equal pseudonyms in all documents, however
-they are spaced, so records stay linked; whoever has the key can restore them.
+number, a date another date. Equal values get equal pseudonyms in all documents, in whatever
+notation they stand, so records stay linked; whoever has the key can restore them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import secrets
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -29,13 +29,18 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 PATTERN = re.compile(r"""
     (?P<mail>(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+)
   | (?P<token>(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z]))
-  | (?P<iban>(?<![0-9A-Za-z])[A-Z]{2}\d{2}[0-9A-Z]{11,30}(?![0-9A-Za-z]))
+  | (?P<iban>(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?:[ ][0-9A-Z]{4}){2,7}(?:[ ](?=[A-Z]*\d)[0-9A-Z]{1,3})?)(?![0-9A-Za-z]))
   | (?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))
+  | (?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)
+      | (?<![\w+(.-])(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))
   | (?P<social>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<card>(?<![\d])\d(?:[ -]?\d){12,18}(?!\d))
 """, re.VERBOSE)
+#: country calling codes: one digit, two digits, and three digits for all others
+CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+#: setting that holds the secret from which runs derive their key
+SECRET = "shopflow.pseudonyms.secret"
 
 
 class Feistel:
@@ -82,6 +87,12 @@ def _characters(text: str, permute: Feistel, kind: str) -> str:
     return "".join(out)
 
 
+def _lay_over(text: str, new: str) -> str:
+    """The characters of ``new`` in place of the letters and digits of ``text``; what stands between them stays."""
+    left = iter(new)
+    return "".join(next(left) if c.isalnum() else c for c in text)
+
+
 def _check_digit(digits: str) -> str:
     """The last digit that makes a card number right."""
     total = sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits))))
@@ -98,19 +109,20 @@ def _card(text: str, permute: Feistel) -> str:
         new = _characters(digits, permute, "number")
         while _check_digit(new[:-1]) == new[-1]:
             new = _characters(new, permute, "number")
-    left = iter(new)
-    return "".join(next(left) if c.isdigit() else c for c in text)
+    return _lay_over(text, new)
 
 
-def _iban(text: str, permute: Feistel) -> str | None:
+def _iban(spaced: str, permute: Feistel) -> str | None:
+    text = spaced.replace(" ", "")
     check = lambda x: int("".join(str(int(c, 36)) for c in x))
     if check(text[4:] + text[:4]) % 97 != 1:
         return None
     new = _characters(text[4:], permute, "account")
-    return f"{text[:2]}{98 - check(new + text[:2] + '00') % 97:02}{new}"
+    return _lay_over(spaced, f"{text[:2]}{98 - check(new + text[:2] + '00') % 97:02}{new}")
 
 
 def _date(text: str, permute: Feistel) -> str | None:
+    """Days after the twelfth stay after it: they show that a date has its month first, also when it is restored."""
     parts = re.split(r"\D", text)
     year, month, day = parts if len(parts[0]) == 4 else reversed(parts)
     swapped = int(month) > 12  # month before day
@@ -120,10 +132,11 @@ def _date(text: str, permute: Feistel) -> str | None:
         return None
     if not 0 <= days < DAYS:
         return None
+    late = date.fromordinal(days + FIRST_DAY).day > 12
     while True:
-        days = permute(days, DAYS, "month first" if swapped else "date")
-        new = date(1, 1, 1) + timedelta(days + FIRST_DAY - 1)
-        if not swapped or new.day > 12:
+        days = permute(days, DAYS, "date")
+        new = date.fromordinal(days + FIRST_DAY)
+        if (new.day > 12) == late:
             break
     if len(parts[0]) == 4:
         return f"{new:%Y-%m-%d}" if not swapped else f"{new:%Y-%d-%m}"
@@ -139,9 +152,12 @@ def _address(text: str, permute: Feistel) -> str | None:
 
 
 def _phone(text: str, permute: Feistel) -> str:
-    """The country code stays."""
-    code = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
-    return code + _characters(text[len(code):], permute, "phone")
+    """The country code stays, and so does a zero in brackets, which is dialled only within the country."""
+    code = CALLING_CODE.match(text)
+    kept = code[0] if code else ""
+    rest = text[len(kept):]
+    zero = rest.find("(0)") + 3 if "(0)" in rest else 0
+    return kept + rest[:zero] + _characters(rest[zero:], permute, "phone")
 
 
 def _mail(text: str, permute: Feistel) -> str:
@@ -162,15 +178,21 @@ REPLACE: dict[str, Callable[[str, Feistel], str | None]] = {
 
 def replace_values(text: str, permute: Feistel) -> tuple[str, list[dict]]:
     """The text with all values replaced, and kind, start and end of each in the new text."""
-    out, found, last, size = [], [], 0, 0
-    for match in PATTERN.finditer(text):
-        new = REPLACE[match.lastgroup](match[0], permute)
+    out, found, last, size, at = [], [], 0, 0, 0
+    while match := PATTERN.search(text, at):
+        old, kind = match[0], match.lastgroup
+        new = REPLACE[kind](old, permute)
+        while new is None and kind == "iban" and " " in old:
+            # the last group may be the next word
+            old = old.rpartition(" ")[0]
+            new = REPLACE[kind](old, permute)
+        at = match.start() + len(old)
         if new is None:
             continue
         out += [text[last:match.start()], new]
         size += match.start() - last + len(new)
-        found.append({"kind": match.lastgroup, "start": size - len(new), "end": size})
-        last = match.end()
+        found.append({"kind": kind, "start": size - len(new), "end": size})
+        last = at
     return "".join([*out, text[last:]]), found
 
 
@@ -192,7 +214,13 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False, text_col: s
 
 
 def run_pseudonymize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with personal data replaced, under a key of this run alone that nobody keeps."""
+    """All documents with personal data replaced.
+
+    Runs with the same secret in the session's setting ``SECRET`` give a value the same
+    pseudonym. Without one, the key is of this run alone and nobody keeps it.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    found = pseudonymize(docs, secrets.token_bytes(32), keep=["doc_id"])
+    secret = spark.conf.get(SECRET, None)
+    key = blake2b(secret.encode(), digest_size=32).digest() if secret else secrets.token_bytes(32)
+    found = pseudonymize(docs, key, keep=["doc_id"])
     return found.select("doc_id", "private.text", "private.found")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopflow.llm.pseudonyms import Feistel, _check_digit, pseudonymize, replace_values
+from shopflow.llm.pseudonyms import SECRET, Feistel, _check_digit, pseudonymize, replace_values, run_pseudonymize
 
 KEY = b"key for the tests"
 
@@ -43,6 +44,45 @@ def test_formats_links_and_restoring(frame):
     assert {r.doc_id: r.private.text for r in back.collect()} == texts
 
 
+@pytest.mark.parametrize("notations", [
+    ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "+44-20-7946-0958"],
+    ["+1 (217) 555-7713", "+12175557713", "(217) 555-7713", "217-555-7713", "217 555 7713"],
+    ["1990-12-25", "12/25/1990", "25.12.1990", "25/12/1990"],
+    ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
+    ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+])
+def test_every_notation_of_a_value_gets_the_same_pseudonym(notations):
+    def plain(value: str) -> str:
+        if re.fullmatch(r"\d\d([./])\d\d\1\d{4}", value):
+            first, second, year = re.split(r"\D", value)
+            return f"{year}{first}{second}" if int(second) > 12 else f"{year}{second}{first}"
+        return re.sub(r"\W", "", value.replace("(0)", ""))[-10 if "555" in notations[0] else 0:]
+
+    for key in (KEY, b"another key for the tests"):
+        new, found = replace_values(" AND ".join(notations), Feistel(key))
+        assert len(found) == len(notations)
+        values = [new[f["start"]:f["end"]] for f in found]
+        assert len({plain(v) for v in values}) == 1 and not set(values) & set(notations)
+        assert replace_values(new, Feistel(key, back=True))[0] == " AND ".join(notations)
+
+
+def test_a_failed_account_number_does_not_hide_a_card():
+    new, found = replace_values("ref AB12 4111 1111 1111 1111", Feistel(KEY))
+    assert [f["kind"] for f in found] == ["card"] and new.startswith("ref AB12 ")
+
+
+def test_runs_with_one_secret_stay_linked(spark, frame, tmp_path):
+    frame({1: "Born 1984-02-29, call +442079460958"}).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = []
+    for secret in ("made up for the test", "made up for the test", None):
+        if secret:
+            spark.conf.set(SECRET, secret)
+        else:
+            spark.conf.unset(SECRET)
+        texts.append(run_pseudonymize(spark, str(tmp_path)).first().text)
+    assert texts[0] == texts[1] != texts[2]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="0123456789-./ @ab+()\n", max_size=60))
 def test_any_text_survives(text):
