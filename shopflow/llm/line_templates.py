@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.expressions import behind, let, pair_hashes, words
+from shopflow.llm.expressions import let, words
 from shopflow.sources.storage import freeze
 from shopflow.sources.tables import read_table
 
@@ -44,8 +44,9 @@ def template(line: Column) -> Column:
 def sample_runs(text: Column) -> Column:
     """The smallest hashes of runs of four words; copies have most of them in common."""
     spaced = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D.,;:!?0-9]+"), "")
-    two = let(spaced, lambda w: pair_hashes(w, behind(w, 1)))
-    runs = let(two, lambda two: pair_hashes(two, behind(two, 2)))
+    # one pass over the words; the last three places start no whole run
+    runs = let(spaced, lambda w: F.slice(F.transform(w, lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in (1, 2, 3)))),
+                                         F.lit(1), F.greatest(F.size(w) - 3, F.lit(0))))
     return F.array_distinct(F.slice(F.sort_array(runs), 1, SAMPLE))
 
 
