@@ -161,10 +161,18 @@ def _with_leaders(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_rest(members: DataFrame, percent: int) -> DataFrame:
-    """All candidate pairs between a list's largest component and the rest, and within the rest."""
-    main = members.groupBy("key", "label").count().groupBy("key").agg(
-        F.max(F.struct("count", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    split = members.join(main.select("key", "main"), "key")
+    """All candidate pairs between a list's largest component and the rest, and within the rest.
+
+    A class needs a partner of at most ``reach / percent`` shingles, as its own ones are missing there.
+    Classes that find none in their list, such as pages with one template, are left out before any pair is made.
+    """
+    members = members.withColumn("reach", 100 * (F.col("size") - F.col("own")) - percent * F.col("own"))
+    main = members.groupBy("key", "label").agg(
+        F.count(F.lit(1)).alias("count"), F.min("size").alias("least"), F.max("reach").alias("most")).groupBy("key").agg(
+        F.max(F.struct("count", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("parts"),
+        F.min("least").alias("least"), F.max("most").alias("most")).where("parts > 1")
+    split = members.join(main.drop("parts"), "key").where(
+        (F.col("reach") >= percent * F.col("least")) & (F.col("most") >= percent * F.col("size")))
     rest = split.where("label != main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("id", "label", "minima", "size", "own", "parity")))
     met = rest.join(split, "key").where((F.col("a_label") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a_id") < F.col("id"))))
     return met.where(_may_link("a_", "", percent) & _agree("a_minima", "minima", percent)).select(

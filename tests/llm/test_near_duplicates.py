@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from math import comb
 
 import numpy as np
@@ -48,6 +49,45 @@ def test_equals_brute_force(frame):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pages_of_one_template_equal_brute_force(frame):
+    rng = random.Random(4)
+    head, foot = ([f"{end}{i}" for i in range(60)] for end in "hf")
+
+    def page(own):
+        return head + [f"w{rng.randrange(10**6)}" for _ in range(own)] + foot
+
+    # most pages are about 70 % alike; those with little text of their own link, and so do copies of the others
+    pages = [page(rng.choice((3, 8, 12, 25, 28, 30))) for _ in range(150)]
+    pages += [[*words[:-2], "new", "end"] for words in pages[::10]]
+    texts = {i: " ".join(words) for i, words in enumerate(pages)}
+    found = group_near_duplicates(frame(texts), shingle=3, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(texts, 3, 85)
+
+
+def test_finds_every_link_of_the_given_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    rows = sorted((r.doc_id, r.text or "") for r in docs.collect())
+    numbers, sets = {}, []
+    for _, text in rows:
+        words = re.findall(r"[^ \t-\r]+", "".join(c.lower() if c < "\x80" else c for c in text))
+        runs = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        sets.append(np.array([numbers.setdefault(run, len(numbers)) for run in runs], dtype=np.int64))
+    sizes = np.array([len(s) for s in sets])
+    members = np.concatenate(sets)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(members, kind="stable")]
+    ends = np.concatenate([[0], np.cumsum(np.bincount(members))])
+
+    component = {r.doc_id: r.component_id for r in group_near_duplicates(docs).collect()}
+    links = 0
+    for i, own in enumerate(sets):
+        if len(own):
+            common = np.bincount(np.concatenate([holders[ends[m]:ends[m + 1]] for m in own]), minlength=len(sets))
+            for j in np.flatnonzero(100 * common >= 80 * (sizes + len(own) - common)):
+                links += i < j
+                assert component[rows[i][0]] == component[rows[j][0]]
+    assert links
+
+
 def test_empty_table_and_missing_ids(frame):
     assert group_near_duplicates(frame({})).collect() == []
     found = group_near_duplicates(frame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")])).collect()
