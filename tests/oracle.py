@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "raw_feed", "allow_list", "staged_review", "product_category", "product", "product_item",
-    "site_user", "shopping_cart", "user_payment_method", "shop_order",
+    "site_user", "shopping_cart", "user_payment_method", "shop_order", "feed_delivery",
 ]
 
 
