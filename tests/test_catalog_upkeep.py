@@ -1,14 +1,18 @@
-"""Product history, account segments, category repair and product search, worked by hand on made-up rows."""
+"""Product history, account segments, category repair, product search and pages, worked by hand on made-up rows."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shopflow.plans.category_repair import repair_tree
 from shopflow.plans.product_history import product_history
+from shopflow.plans.product_pages import build_product_pages
 from shopflow.plans.product_search import build_index, search
 from shopflow.plans.segments import segment_accounts
+from shopflow.plans.staging import STAGED_COLUMNS
 from shopflow.sources.storage import TableStore, new_folder
 
 DAY = datetime(2024, 1, 1)
@@ -53,3 +57,28 @@ def test_search_ranks_rare_and_repeated_words_first(spark):
     index = build_index(products, new_folder(spark, "test"))
     found = search(*index, ["red lamp", "Shade", "nothing"]).orderBy("phrase", "rank").collect()
     assert [(r.phrase, r.rank, r.product_id) for r in found] == [("Shade", 1, 3), ("red lamp", 1, 2), ("red lamp", 2, 1), ("red lamp", 3, 3)]
+
+
+def test_page_shows_the_newest_reviews_and_tolerates_gaps(spark):
+    link = "https://shop.example/dp/{}?x=1"
+    products = spark.createDataFrame([(1, "Lamp", 2, link.format("s1")), (2, "Lamp again", 3, link.format("s1")), (3, "Bed", None, None)],
+                                     "product_id bigint, product_name string, category_id bigint, product_link string")
+    # category 3 has a parent that doesn't exist
+    categories = spark.createDataFrame([(1, None, "Home"), (2, 1, "Lamps"), (3, 9, "Lost")],
+                                       "category_id bigint, parent_category_id bigint, category_name string")
+    items = spark.createDataFrame([(1, Decimal(5), 2), (1, None, None), (1, Decimal(7), 1)],
+                                  "product_id bigint, unit_price decimal(10,2), qty_in_stock int")
+    reviews = [("s1", f"r{n:02}", "old" if old else "new", DAY + timedelta(n - old)) for n in range(12) for old in (0, 1)] + [("s1", "r99", "undated", None)]
+    staged = feed_reviews(spark, reviews)
+    pages = {r.product_id: r for r in build_product_pages(products, categories, items, staged).collect()}
+    assert pages[1].breadcrumb == ["Home", "Lamps"] and pages[2].breadcrumb is None and pages[3].breadcrumb is None
+    assert (pages[1].min_price, pages[1].max_price, pages[1].stock, pages[1].n_reviews) == (5, 7, 3, 13)
+    assert [(r.review_id, r.review_content) for r in pages[1].newest_reviews] == [(f"r{n:02}", "new") for n in range(11, 1, -1)]
+    assert pages[2].newest_reviews == pages[1].newest_reviews
+    assert (pages[3].min_price, pages[3].stock, pages[3].n_reviews, pages[3].newest_reviews) == (None, 0, 0, [])
+
+
+def feed_reviews(spark, reviews):
+    """Staged rows that hold the given (product_id, review_id, review_content, created_at) and nulls elsewhere."""
+    rows = spark.createDataFrame(reviews, "product_id string, review_id string, review_content string, created_at timestamp_ntz")
+    return rows.select(*(c if c in rows.columns else F.lit(None).cast("string").alias(c) for c in STAGED_COLUMNS))
