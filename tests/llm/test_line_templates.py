@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -58,3 +62,46 @@ def test_fields_with_digits_are_generalised_in_linear_time(spark):
     texts = ["a1 b2c\td 3\n4x", "no digits", "é9 7", "", "x" * 2_000_000, "x" * 1_000_000 + "1"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(F.array_join(generalise(words(F.col("text"))), " ")).collect()
     assert [r[0] for r in rows] == ["0 0 d 0 0", "no digits", "0 0", "", "x" * 2_000_000, "0"]
+
+
+def brute_force(texts, least_places=10):
+    """The same rule in plain Python, for texts of so few words that all their runs are looked at."""
+    def path(line):
+        words = re.findall(r"[^ \t-\r]+", line)
+        return (len(words), *("0" if re.search("[0-9]", w) else w for w in words[:6])) if words else None
+
+    distinct, holders = {t for t in texts.values() if t}, Counter()
+    runs = {}
+    for text in distinct:
+        words = [w for w in re.split(r"[ \t-\r.,;:!?0-9]+", text.lower()) if w]
+        runs[text] = {tuple(words[i:i + 4]) for i in range(len(words) - 3)}
+        assert len(words) <= 35
+        holders.update(runs[text])
+    places = Counter()
+    for text in distinct:
+        counts = sorted((holders[run] for run in runs[text]), reverse=True)
+        copies = counts[math.ceil(len(counts) * 0.57) - 1] if counts else 1
+        places.update({line: Fraction(1, copies) for line in {path(line) for line in text.split("\n")} - {None}})
+    return {i: text and "\n".join(line for line in text.split("\n") if places[path(line)] < least_places) for i, text in texts.items()}
+
+
+def test_equals_brute_force(frame):
+    rng = random.Random(6)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "pu", "ra") for b in ("s", "t", "n", "r", "ll", "m", "")]
+    footers = ["All rights reserved", "Page {} of {}", "Read more", "Posted on {} May by the shop team here"]
+    texts = {}
+    for i in range(160):
+        lines = [" ".join(rng.choices(words, k=rng.randrange(3, 9))) for _ in range(2)]
+        lines += [footer.format(rng.randrange(99), 7) for footer in footers if rng.random() < 0.1]
+        rng.shuffle(lines)
+        texts[i] = "\n".join(lines)
+    # copies with one word changed, exact copies, and lines without words
+    base = [rng.choices(words, k=10) for _ in range(2)]
+    for i in range(200, 240):
+        changed = [list(line) for line in base]
+        changed[1][-1] = rng.choice(words)
+        texts[i] = "\n".join(map(" ".join, changed))
+    texts |= {300: texts[1], 301: texts[2] + "\n\n", 302: None, 303: "", 304: "\n \n", 305: "Read more"}
+    expected = brute_force(texts)
+    assert 10 < sum(expected[i] != texts[i] for i in texts) < 100
+    assert {r.doc_id: r.text for r in drop_boilerplate(frame(texts)).collect()} == expected
