@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.plans.catalog_reports import CATEGORY_PATHS_SQL, category_paths
 from shopflow.plans.refresh import source_id
-from shopflow.sources.storage import new_folder, write_parquet
+from shopflow.sources.storage import freeze, new_folder, write_parquet
 from shopflow.sources.tables import read_table
 from shopflow.streaming.jobs import REVIEW_WINNERS_SQL, review_winners
 
@@ -33,7 +33,7 @@ def newest_reviews(staged: DataFrame) -> DataFrame:
 
     Reviews are cut to the newest few before they are shuffled by product, so a bestseller's page is built like any other.
     """
-    current = review_winners(staged).withColumnRenamed("product_id", "source")
+    current = freeze(review_winners(staged).select(F.col("product_id").alias("source"), *REVIEW_FIELDS), "current_reviews")
     order = Window.partitionBy("source").orderBy(F.desc_nulls_last("created_at"), "review_id")
     shown = current.select("source", *REVIEW_FIELDS, F.row_number().over(order).alias("at")).where(F.col("at") <= SHOWN_REVIEWS)
     return current.groupBy("source").agg(F.count(F.lit(1)).alias("n_reviews")).join(

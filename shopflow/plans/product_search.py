@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.text import concat_text
 from shopflow.operators.layout import clustered_write
 from shopflow.sources.storage import freeze, new_folder
 from shopflow.sources.tables import read_table
@@ -21,7 +22,7 @@ def build_index(products: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
     Words are stored in order, so a search reads only the files and row groups that hold its words.
     """
-    text = F.concat_ws(" ", F.coalesce("product_name", F.lit("")), F.coalesce("about_product", F.lit("")))
+    text = concat_text("product_name", F.lit(" "), "about_product")
     texts = freeze(products.select("product_id", F.transform(
         F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower).alias("words")), "product_words")
     words = texts.select("product_id", F.size("words").alias("n_words"), F.explode("words").alias("word")).groupBy(
