@@ -3,13 +3,19 @@
 The model knows no classes, only pairs of documents of which one is better. The chance that a
 document wins is the logistic function of the difference of two strengths, and a strength is
 linear in a few measures of the whole text: repetition, symbols, capitals, numbers and word
-lengths. Strengths have no zero of their own, so the line between good and bad is drawn at the
-quantile of the strengths at which the fewest labelled documents fall on the wrong side.
+lengths. Strengths have no zero of their own, so the line between good and bad is drawn where
+the fewest labelled documents fall on the wrong side.
+
+Every labelled document counts, and every pair of a good and a bad one. The pairs are not formed:
+documents of nearly equal strength are summed up by Spark, and only the sums meet on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from shopflow.llm.flat import add_column, byte_class, mix, sample_by_label, split_words, text_bytes
+from shopflow.llm.flat import add_column, byte_class, mix, split_words, text_bytes
+from shopflow.sources.storage import freeze
 from shopflow.sources.tables import read_table
 
-#: most labelled documents of each class that are used for training
-PER_CLASS = 2000
-#: documents of the other class that each of them is compared with
-OPPONENTS = 50
+#: steps of strength in which documents are summed up, for comparing them and for drawing the line
+COMPARED_STEPS, LINE_STEPS = 10_000, 20_000
 #: the score at which a document counts as good
 LEAST_GOOD = 0.7
 
@@ -68,46 +73,89 @@ class QualityModel:
         return pa.array(1 / (1 + np.exp(-np.clip(above, -30, 30))))
 
 
-def compare(good: np.ndarray, bad: np.ndarray, opponents: int = OPPONENTS, steps: int = 25, penalty: float = 1e-2) -> np.ndarray:
-    """Weights under which good documents most likely win against bad ones, by Newton steps."""
-    rng = np.random.default_rng(0)
-    won = np.concatenate([good[rng.integers(0, len(good), len(bad) * opponents)] - np.repeat(bad, opponents, axis=0),
-                          np.repeat(good, opponents, axis=0) - bad[rng.integers(0, len(bad), len(good) * opponents)]])
-    w = np.zeros(won.shape[1])
+#: for each group of documents: their number, the sum of their measures and the sum of these measures' products
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def each_alone(rows: np.ndarray, weights: np.ndarray | None) -> Sums:
+    """Every row of measures as a group of its own."""
+    return np.ones(len(rows)), rows, rows[:, :, None] * rows[:, None, :]
+
+
+def sum_by_strength(rows: DataFrame, weights: np.ndarray | None, width: np.ndarray, steps: int) -> Sums:
+    """Documents of nearly equal strength as one group: at most about ``steps`` groups reach the driver.
+
+    The columns of ``rows`` are the measures, ``width`` is how far each of them ranges.
+    """
+    names, at = rows.columns, F.lit(0)
+    if weights is not None and np.abs(weights) @ width > 0:
+        # as one constant array, the weights leave the generated code as it is, so it is compiled only once
+        scaled = F.lit((weights * steps / (np.abs(weights) @ width)).tolist())
+        at = F.floor(F.aggregate(F.zip_with(F.array(*names), scaled, mul), F.lit(0.0), add))
+    products = [F.sum(F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[i:]]
+    found = np.array(rows.groupBy(at.alias("at")).agg(F.count(F.lit(1)), *(F.sum(c) for c in names), *products).collect(), float)
+    found = found[np.argsort(found[:, 0])]
+    squares, upper = np.zeros((len(found), len(names), len(names))), np.triu_indices(len(names))
+    squares[:, upper[0], upper[1]] = squares[:, upper[1], upper[0]] = found[:, 2 + len(names):]
+    return found[:, 1], found[:, 2:2 + len(names)], squares
+
+
+def compare(good, bad, sums: Callable[..., Sums] = each_alone, steps: int = 25, penalty: float = 1e-2) -> np.ndarray:
+    """Weights under which good documents most likely win against bad ones, over all pairs, by Newton steps.
+
+    ``sums`` groups the documents of a class by the strengths that the weights so far give them.
+    """
+    w = None
     for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(won @ w, -30, 30)))
-        curve = (won * (lost * (1 - lost))[:, None]).T @ won / len(won) + penalty * np.eye(len(w))
-        w += np.linalg.solve(curve, won.T @ lost / len(won) - penalty * w)
+        (n, x, xx), (m, y, yy) = sums(good, w), sums(bad, w)
+        w = np.zeros(x.shape[1]) if w is None else w
+        lost = 1 / (1 + np.exp(np.clip((x @ w / n)[:, None] - y @ w / m, -30, 30)))
+        close, pairs = lost * (1 - lost), n.sum() * m.sum()
+        both = x.T @ close @ y
+        curve = np.tensordot(close @ m, xx, 1) + np.tensordot(n @ close, yy, 1) - both - both.T
+        change = np.linalg.solve(curve / pairs + penalty * np.eye(len(w)), ((lost @ m) @ x - (n @ lost) @ y) / pairs - penalty * w)
+        w = w + change
+        if np.abs(change).max() < 1e-4:
+            break
     return w
 
 
-def best_quantile(strengths: np.ndarray, good: np.ndarray) -> float:
-    """The quantile of ``strengths`` that leaves the fewest good documents below and bad ones above; a tie is halved."""
+def best_quantile(strengths: np.ndarray, good: np.ndarray, counts: np.ndarray | None = None) -> float:
+    """The strength that leaves the fewest good documents below and bad ones above; a tie is halved.
+
+    ``counts`` tells how many documents each strength stands for (default: one).
+    """
     order = np.argsort(strengths, kind="stable")
-    wrong = np.concatenate([[0], np.cumsum(np.where(good[order], 1, -1))])
+    wrong = np.concatenate([[0], np.cumsum((np.where(good, 1, -1) * (1 if counts is None else counts))[order])])
     best = np.flatnonzero(wrong == wrong.min())
-    return float(np.quantile(strengths, (best[len(best) // 2] - 0.5).clip(0) / max(1, len(strengths) - 1)))
+    cut = best[len(best) // 2]
+    return float(strengths[order[[max(cut - 1, 0), min(cut, len(order) - 1)]]].mean())
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality") -> QualityModel:
-    """Learn from at most ``per_class`` good (1) and as many bad documents; only their measures go to the driver.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
+    """Learn from all documents labelled good (1) or bad; only sums of their measures go to the driver.
 
     Without documents of both classes, all score the same and count as good.
     """
-    sample = F.broadcast(sample_by_label(labels, per_class, id_col, label_col))
-    known = docs.select(id_col, text_col).join(sample, id_col)
-    kind = ArrayType(DoubleType())
-    rows = add_column(known, "measures", kind, lambda texts: pa.array(list(measure(texts)), pa.list_(pa.float64())), text_col,
-                      [id_col, label_col]).collect()
-    rows.sort(key=lambda r: (r[0], r[2]))
-    x, good = np.array([r[2] for r in rows]), np.array([r[1] == 1 for r in rows], bool)
-    if good.all() or not good.any():
-        nothing = np.zeros(len(_KINDS) + 4)
+    names = [f"measure{i}" for i in range(len(_KINDS) + 4)]
+    measured = add_column(docs.select(id_col, text_col), "measures", ArrayType(DoubleType()),
+                          lambda texts: pa.array(list(measure(texts)), pa.list_(pa.float64())), text_col, [id_col])
+    # texts are measured before the join, so that it never moves them
+    known = freeze(measured.join(labels.select(id_col, label_col).dropna(), id_col).select(
+        (F.col(label_col) == 1).alias("good"), *(F.col("measures")[i].alias(c) for i, c in enumerate(names))), "measures")
+    classes = [known.where("good").select(*names), known.where("NOT good").select(*names)]
+    if any(rows.isEmpty() for rows in classes):
+        nothing = np.zeros(len(names))
         return QualityModel(nothing, 0.0, (nothing, nothing))
-    spread = x.std(axis=0) + 1e-6
-    weights = compare(x[good] / spread, x[~good] / spread) / spread
-    return QualityModel(weights, best_quantile(x @ weights, good), (x.min(axis=0), x.max(axis=0)))
+    least, most, spread = np.array(known.agg(*(f(c) for f in (F.min, F.max, F.stddev_pop) for c in names)).first(), float).reshape(3, -1)
+    spread += 1e-6
+    classes = [rows.select(*((F.col(c) / float(s)).alias(c) for c, s in zip(names, spread))) for rows in classes]
+    width = (most - least) / spread
+    # sums differ in their last digits with the order of the rows
+    weights = compare(*classes, partial(sum_by_strength, width=width, steps=COMPARED_STEPS)).round(6)
+    (n, x, _), (m, y, _) = (sum_by_strength(rows, weights, width, LINE_STEPS) for rows in classes)
+    line = best_quantile(np.concatenate([x @ weights / n, y @ weights / m]), np.arange(len(n) + len(m)) < len(n), np.concatenate([n, m]))
+    return QualityModel(weights / spread, round(line, 6), (least, most))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -26,6 +26,25 @@ def test_weights_follow_the_winners():
     assert w[0] > 0.5 and w[1] < -0.3 and abs(w[2]) < 0.3
 
 
+def test_all_pairs_count():
+    rng = np.random.default_rng(2)
+    good, bad = rng.normal(size=(300, 2)) + 0.5, rng.normal(size=(200, 2))
+    w = compare(good, bad, penalty=0.01)
+    won = (good[:, None] - bad[None]).reshape(-1, 2)
+    assert np.allclose(won.T @ (1 / (1 + np.exp(won @ w))) / len(won), 0.01 * w, atol=1e-5)
+
+
+def test_every_labelled_document_counts(spark, frame):
+    # made-up texts of one word each, as long as their number
+    texts = {i: "x" * i if i % 2 else "#" * i for i in range(1, 4801)}
+    labels = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id bigint, quality int")
+    model = train(frame(texts), labels)
+    rows = measure(pa.array(texts.values()))
+    assert np.allclose(model.range, (rows.min(axis=0), rows.max(axis=0)))
+    good, spread = np.arange(len(rows)) % 2 == 0, rows.std(axis=0) + 1e-6
+    assert np.allclose(model.weights * spread, compare(rows[good] / spread, rows[~good] / spread), atol=2e-3)
+
+
 def test_line_between_classes():
     strengths, good = np.array([5.0, 1, 2, 9, 7, 3]), np.array([True, False, False, True, True, True])
     assert 2 < best_quantile(strengths, good) < 3
