@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 from shopflow.operators import keys
+from shopflow.plans import normalize
 
 
 def test_pairs_are_keyed_in_order_without_sorting_them(spark, monkeypatch):
@@ -28,3 +34,38 @@ def test_pairs_are_keyed_in_order_without_sorting_them(spark, monkeypatch):
     assert sorted(tuple(r) for r in found) == [(i, *pair) for i, pair in enumerate(pairs, 1)]
     # what is sorted and stored are the rows, the partners and the pairs of mixed groups
     assert sum(stored) < len(pairs) / 5
+
+
+def test_numbers_rank_as_text(spark):
+    for last, digits in ((1, 1), (9, 1), (10, 2), (101, 3), (1234, 4), (57, 5)):
+        found = spark.range(1, last + 1).select("id", keys.rank_as_text(F.col("id"), F.lit(last).cast("bigint"), digits).alias("rank")).collect()
+        assert [r.id for r in sorted(found, key=lambda r: r.rank)] == sorted(range(1, last + 1), key=str)
+        assert sorted(r.rank for r in found) == list(range(1, last + 1))
+
+
+@pytest.mark.parametrize("match", ["name", "source_id"])
+def test_items_of_a_bestseller_are_keyed_without_sorting_them(spark, monkeypatch, match):
+    stored, freeze = [], keys.freeze
+
+    def counted(df, label):
+        frozen = freeze(df, label)
+        stored.append(frozen.count())
+        return frozen
+
+    monkeypatch.setattr(keys, "freeze", counted)
+    # some ids go on after another id and a hyphen, so that their codes mix
+    rows = [("B", "lamp", i % 7 or None, f"R{i}") for i in range(90)] + [("B!", "cup", 3, "R1"), ("C", "cup", 1, "R2"), ("C-1", "pen", 2, "R3")]
+    rows += [("C", "pen", 1, f"S{i}") for i in range(11)]
+    products = [(i, "Lamp ", "B") for i in range(1, 61)] + [(61, "cup", "B!"), (62, "cup", "C"), (63, "pen", "C-1")]
+    found = normalize.build_product_items(
+        spark.createDataFrame(rows, "product_id string, product_name string, actual_price int, review_id string"),
+        spark.createDataFrame(products, "product_id bigint, product_name string, source_product_id string"), match).collect()
+
+    pairs = sorted((source, price or 0, key) for source, name, price, _ in rows for key, other, of in products
+                   if (of == source if match == "source_id" else other.strip().lower() == name))
+    numbers, items = Counter(), []
+    for source, price, key in pairs:
+        numbers[source] += 1
+        items.append((f"{source}-{numbers[source]}", key, price or None))
+    assert sorted((r.product_item_id, r.sku, r.product_id, r.unit_price) for r in found) == [(i, *x) for i, x in enumerate(sorted(items), 1)]
+    assert sum(stored) < len(pairs) / 10
