@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 
+from shopflow.llm import near_duplicates
 from shopflow.llm.near_duplicates import COORDINATES, _parities, group_near_duplicates, least_matches
 
 
@@ -110,3 +113,14 @@ def test_pairs_at_the_threshold_are_hardly_ever_missed():
     for percent in (80, 85, 90, 95):
         missed = sum(comb(COORDINATES, n) * percent**n * (100 - percent)**(COORDINATES - n) for n in range(least_matches(percent)))
         assert missed <= 2e-6 * 100**COORDINATES
+
+
+def test_signatures_take_little_memory():
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(600)) for i in range(1, 1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in near_duplicates._signatures(5)(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
