@@ -36,6 +36,16 @@ def test_pairs_are_keyed_in_order_without_sorting_them(spark, monkeypatch):
     assert sum(stored) < len(pairs) / 5
 
 
+def test_pairs_of_a_common_value_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "PIECE_PAIRS", 500)
+    rows = spark.range(100).select(F.lit("common").alias("name"), F.col("id").alias("row"))
+    partners = spark.range(100).select(F.lit("common").alias("name"), F.col("id").alias("product"))
+    pairs = keys.paired_with_keys(rows, partners, "name", ["row"], "product", [], "key")
+    made = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 10_000
+    assert max(made) <= 3000
+
+
 def test_numbers_rank_as_text(spark):
     for last, digits in ((1, 1), (9, 1), (10, 2), (101, 3), (1234, 4), (57, 5)):
         found = spark.range(1, last + 1).select("id", keys.rank_as_text(F.col("id"), F.lit(last).cast("bigint"), digits).alias("rank")).collect()
