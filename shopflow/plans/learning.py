@@ -21,9 +21,10 @@ from pyspark.ml.feature import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.best_scores import best_unseen
 from shopflow.operators.keys import dense_keys
 from shopflow.sources.tables import read_table
 
@@ -92,9 +93,8 @@ def review_recommendations(staged: DataFrame, k: int = RECOMMENDATIONS) -> DataF
 
     The model is implicit-feedback ALS over (reviewer, product, number of reviews).
     Reviewer and product ids get dense integer keys with the distributed key operator.
-    Each reviewer gets k plus (at least) the number of products they reviewed as
-    candidates, so after removing reviewed products k remain whenever the catalog has k
-    products they have not reviewed.
+    Reviewed products are left out before the best are chosen, so every reviewer gets k
+    products whenever the catalog has k that they have not reviewed.
     """
     pairs = staged.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).groupBy(
         "user_id", "product_id"
@@ -107,29 +107,12 @@ def review_recommendations(staged: DataFrame, k: int = RECOMMENDATIONS) -> DataF
     als = ALS(userCol="uid", itemCol="pid", ratingCol="strength", implicitPrefs=True, rank=10, maxIter=8,
               regParam=0.05, alpha=10.0, seed=42, coldStartStrategy="drop", checkpointInterval=4)
     model = als.fit(coded)
-    # A reviewer with n reviewed products needs k + n candidates to be sure of k unseen
-    # ones. Reviewers are grouped by n rounded up to a power of two (a few dozen groups
-    # at most) and each group asks the model for k + that many candidates.
-    reviewed = coded.groupBy("uid").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_level", F.pow(F.lit(2.0), F.ceil(F.log2(F.col("_n")))).cast("bigint")
-    )
-    levels = sorted(r[0] for r in reviewed.select("_level").distinct().collect())
-    recs = None
-    for level in levels:
-        subset = reviewed.where(F.col("_level") == level).select("uid")
-        part = model.recommendForUserSubset(subset, k + int(level))
-        recs = part if recs is None else recs.unionByName(part)
-    if recs is None:
-        return staged.sparkSession.createDataFrame([], "user_id string, product_id string, rank int, score double")
-    recs = recs.select("uid", F.explode("recommendations").alias("r"))
-    recs = recs.select("uid", F.col("r.pid").alias("pid"), F.col("r.rating").cast("double").alias("score"))
-    unseen = recs.join(coded.select("uid", "pid"), ["uid", "pid"], "left_anti")
-    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), "pid")
-    top = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = best_unseen(model.userFactors, model.itemFactors, coded.select("uid", "pid"), k)
     return (
-        top.join(users.select(F.col("uid").cast("int").alias("uid"), "user_id"), "uid")
+        model.transform(top.drop("score"))
+        .join(users.select(F.col("uid").cast("int").alias("uid"), "user_id"), "uid")
         .join(items.select(F.col("pid").cast("int").alias("pid"), "product_id"), "pid")
-        .select("user_id", "product_id", F.col("rank").cast("int"), "score")
+        .select("user_id", "product_id", "rank", F.col("prediction").cast("double").alias("score"))
     )
 
 
