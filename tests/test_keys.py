@@ -46,6 +46,18 @@ def test_pairs_of_a_common_value_are_made_by_many_tasks(spark, monkeypatch):
     assert max(made) <= 3000
 
 
+def test_most_repeated_rows_are_written_first(spark):
+    names = [f"rare{i}" for i in range(40)] + ["very common"]
+    rows = spark.createDataFrame([(name, i) for i, name in enumerate(names * 3)], "name string, row int")
+    partners = spark.createDataFrame([(name, i) for i, name in enumerate(names + names[-1:] * 30)], "name string, product int")
+    packed = keys.pair_in_blocks(rows, partners, "name", ["row"], "product", [])
+    tasks = {}
+    for task, size in packed.select(F.spark_partition_id(), F.size("_partners")).collect():
+        tasks.setdefault(task, []).append(size)
+    assert sorted(sum(tasks.values(), [])) == [1] * 120 + [31] * 3
+    assert all(sizes == sorted(sizes, reverse=True) for sizes in tasks.values())
+
+
 def test_numbers_rank_as_text(spark):
     for last, digits in ((1, 1), (9, 1), (10, 2), (101, 3), (1234, 4), (57, 5)):
         found = spark.range(1, last + 1).select("id", keys.rank_as_text(F.col("id"), F.lit(last).cast("bigint"), digits).alias("rank")).collect()
